@@ -79,3 +79,14 @@ def transitions_input(spark: SparkSession, data_dir: str) -> DataFrame:
 def over_threshold_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys in the changelog with their over-threshold flag per window."""
     return changelog(spark, data_dir).where(F.col("is_over_threshold"))
+
+
+def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One notification per state row of every window, written as the outbox table.
+
+    The outbox is keyed by (id, window_begin) and rewritten whole by a rerun,
+    so a replay never adds a second message for a key and window.
+    """
+    from ratewatch.operators.notify import outbox_rows
+    out = new_run_dir(spark, "notification_outbox")
+    return write_and_read(outbox_rows(changelog(spark, data_dir)), out)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewatch.functions.records import state_id
 from ratewatch.functions.timefn import epoch_seconds
 
 STATE_COLUMNS = ["id", "window_begin", "window_end", "accumulate",
@@ -52,7 +53,7 @@ def state_rows_from_scopes(scopes: DataFrame, *, db_threshold: int, device_thres
              .otherwise(t_tok))
     threshold = F.when(is_db, F.lit(int(db_threshold))).otherwise(F.lit(int(device_threshold)))
     rows = scopes.select(
-        F.when(is_db, F.lit("db")).otherwise(F.concat(F.lit("device#"), F.col("key"))).alias("id"),
+        F.when(is_db, F.lit("db")).otherwise(state_id(F.col("key"))).alias("id"),
         epoch_seconds(F.col("window.start")).alias("window_begin"),
         epoch_seconds(F.col("window.end")).alias("window_end"),
         accumulate.alias("accumulate"),

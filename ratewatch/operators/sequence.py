@@ -94,3 +94,9 @@ def retry_pairs(records: DataFrame, max_gap_seconds: int = 30, *, bucket_seconds
     result = hits.select("shard_id", "seq_no", F.col("_p_seq").alias("previous_seq_no"),
                          F.floor(gap / F.lit(1000)).cast("bigint").alias("gap_ms"))
     return result.dropDuplicates(["shard_id", "seq_no"])
+
+
+def drop_late(records: DataFrame, delay_seconds: int = 300, **kw) -> DataFrame:
+    """The records without the late ones (all copies of a late record removed)."""
+    late = late_records(records, delay_seconds, **kw).select("shard_id", "seq_no")
+    return records.join(late, ["shard_id", "seq_no"], "left_anti")

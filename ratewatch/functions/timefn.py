@@ -19,15 +19,14 @@ def _col(c: Column | str) -> Column:
 
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds since the epoch, rounding down (toward the earlier second)."""
-    micros = F.unix_micros(_col(ts))
-    return ((micros - F.pmod(micros, F.lit(MICROS))) / F.lit(MICROS)).cast("bigint")
+    return F.unix_seconds(_col(ts))
 
 
 def window_begin(ts: Column | str, minutes: int) -> Column:
     """Epoch second at which the ``minutes``-long window holding ``ts`` starts."""
-    size = int(minutes) * 60 * MICROS
-    micros = F.unix_micros(_col(ts))
-    return ((micros - F.pmod(micros, F.lit(size))) / F.lit(MICROS)).cast("bigint")
+    size = int(minutes) * 60
+    seconds = F.unix_seconds(_col(ts))
+    return seconds - F.pmod(seconds, F.lit(size))
 
 
 def window_struct(ts: Column | str, minutes: int) -> Column:

@@ -45,7 +45,10 @@ def late_records(records: DataFrame, delay_seconds: int = 300, *, ranges_per_sha
                .rangeBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_local_max", F.max(time_col).over(earlier))
 
-    range_max = ranged.groupBy(group_col, "_range").agg(F.max(time_col).alias("_range_max"))
+    # Per-range maxima come from the windowed rows, which are already
+    # partitioned by (shard, range): no second scan and no new shuffle.
+    range_max = local.groupBy(group_col, "_range").agg(
+        F.max(F.greatest(F.col("_local_max"), F.col(time_col))).alias("_range_max"))
     before = Window.partitionBy(group_col).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carry = range_max.select(group_col, "_range", F.max("_range_max").over(before).alias("_carry"))
 

@@ -36,3 +36,13 @@ def overwrite_partition(df: DataFrame, path: str, partition_col: str) -> None:
     """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
+
+
+def by_batch_ranges(df: DataFrame, batch_col: str = "batch_id", key_col: str = "id") -> DataFrame:
+    """Range-partition rows by (batch, key) before a write partitioned by batch.
+
+    Each task then holds a contiguous run of batches, so a whole log writes
+    about one file per batch instead of one per task and batch; a very large
+    batch is still split across tasks by key.
+    """
+    return df.repartitionByRange(batch_col, key_col)

@@ -55,9 +55,12 @@ def late_records(records: DataFrame, delay_seconds: int = 300, *, ranges_per_sha
     joined = local.join(carry, [group_col, "_range"], "left")
     prev_max = F.greatest(F.col("_local_max"), F.col("_carry"))
     lag_us = F.unix_micros(prev_max) - F.unix_micros(F.col(time_col))
-    late = joined.select(group_col, order_col, time_col, (lag_us / F.lit(MICROS)).alias("lag_seconds")) \
+    late = joined.select(group_col, order_col, time_col, "_range", (lag_us / F.lit(MICROS)).alias("lag_seconds")) \
         .where(F.col("lag_seconds") > F.lit(float(delay_seconds)))
-    return late.dropDuplicates([group_col, order_col])
+    # Copies of a record share its range: keep one without a new shuffle.
+    copies = Window.partitionBy(group_col, "_range", order_col).orderBy(time_col)
+    return (late.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
+            .select(group_col, order_col, time_col, "lag_seconds"))
 
 
 def retry_pairs(records: DataFrame, max_gap_seconds: int = 30, *, bucket_seconds: int = 3600) -> DataFrame:
@@ -94,9 +97,10 @@ def retry_pairs(records: DataFrame, max_gap_seconds: int = 30, *, bucket_seconds
     gap = F.col("_us") - F.col("_p_us")
     hits = with_prev.where((F.col("_bucket") == F.col("_own")) & F.col("_p_seq").isNotNull()
                            & ~is_copy & (gap <= F.lit(gap_us)))
-    result = hits.select("shard_id", "seq_no", F.col("_p_seq").alias("previous_seq_no"),
-                         F.floor(gap / F.lit(1000)).cast("bigint").alias("gap_ms"))
-    return result.dropDuplicates(["shard_id", "seq_no"])
+    # Each record is emitted once: only in its own bucket, and only by its
+    # first copy (later copies see the first as their predecessor).
+    return hits.select("shard_id", "seq_no", F.col("_p_seq").alias("previous_seq_no"),
+                       F.floor(gap / F.lit(1000)).cast("bigint").alias("gap_ms"))
 
 
 def drop_late(records: DataFrame, delay_seconds: int = 300, **kw) -> DataFrame:

@@ -10,7 +10,6 @@ as late.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratewatch.operators.state import STATE_COLUMNS, latest_state, live_state_as_of, stale_flags
 from ratewatch.operators.windows import timed_tokens
@@ -71,16 +70,6 @@ def breaker_state_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_state(breaker_changelog(timed_tokens(records), DEFAULT))
 
 
-def transitions_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changelog restricted to the columns the flag history reports need."""
-    return changelog(spark, data_dir).select("id", "window_begin", "accumulate", "is_over_threshold")
-
-
-def over_threshold_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys in the changelog with their over-threshold flag per window."""
-    return changelog(spark, data_dir).where(F.col("is_over_threshold"))
-
-
 def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notification per state row of every window, written as the outbox table.
 

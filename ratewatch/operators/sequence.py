@@ -21,14 +21,16 @@ def _range_index(value: str, bounds: str):
 
 
 def late_records(records: DataFrame, delay_seconds: int = 300, *, ranges_per_shard: int = 64,
-                 group_col: str = "shard_id", order_col: str = "seq_no",
+                 bounds_sample: float = 0.01, group_col: str = "shard_id", order_col: str = "seq_no",
                  time_col: str = "arrival_ts") -> DataFrame:
     """Records stamped more than ``delay_seconds`` behind what their shard had
     already delivered: arrival more than the delay before the largest arrival of
     records with a smaller sequence number in the same shard.
 
     Each shard is cut into ``ranges_per_shard`` sequence ranges at approximate
-    quantiles. Within a range a window gives the running maximum of earlier
+    quantiles of a ``bounds_sample`` fraction of the records (the bounds only
+    balance the work; any bounds give the same result, and a shard missing
+    from the sample is one range). Within a range a window gives the running maximum of earlier
     records; a small table of per-range maxima gives the maximum of all earlier
     ranges. Copies of one record share its sequence number, so the strict
     "smaller sequence number" frame ignores them; the late rows are
@@ -36,10 +38,12 @@ def late_records(records: DataFrame, delay_seconds: int = 300, *, ranges_per_sha
     """
     base = records.select(group_col, order_col, time_col)
     probs = [i / ranges_per_shard for i in range(1, ranges_per_shard)]
-    bounds = base.groupBy(group_col).agg(
+    sample = base if bounds_sample >= 1 else base.sample(False, bounds_sample, seed=17)
+    bounds = sample.groupBy(group_col).agg(
         F.array_distinct(F.percentile_approx(order_col, probs, 10000)).alias("_bounds"))
-    ranged = base.join(bounds, group_col).select(
-        group_col, order_col, time_col, _range_index(order_col, "_bounds").alias("_range"))
+    ranged = base.join(bounds, group_col, "left").select(
+        group_col, order_col, time_col,
+        F.coalesce(_range_index(order_col, "_bounds"), F.lit(0)).alias("_range"))
 
     earlier = (Window.partitionBy(group_col, "_range").orderBy(order_col)
                .rangeBetween(Window.unboundedPreceding, -1))

@@ -13,6 +13,7 @@ T0 = 1_780_272_000
 
 
 def _records(spark, seed=3, n=1500):
+    """Made-up stream records: a hot shard, late stamps, copies, null and empty payloads."""
     rng = random.Random(seed)
     rows, t = [], {}
     for i in range(n):
@@ -48,9 +49,9 @@ def test_late_records_match_a_scan_of_each_shard(spark):
         if prev is not None and prev - _us(r) > 300 * 1_000_000:
             want[(r[1], r[0])] = (prev - _us(r)) / 1e6
         best[r[1]] = _us(r) if prev is None else max(prev, _us(r))
-    for ranges in (1, 3, 16):
+    for ranges, sample in ((1, 1.0), (3, 1.0), (16, 1.0), (16, 0.01), (64, 0.5)):
         got = {(x["shard_id"], x["seq_no"]): x["lag_seconds"]
-               for x in late_records(df, 300, ranges_per_shard=ranges).collect()}
+               for x in late_records(df, 300, ranges_per_shard=ranges, bounds_sample=sample).collect()}
         assert got.keys() == want.keys()
         assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
     assert want

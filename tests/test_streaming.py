@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from ratewatch.operators.state import STATE_COLUMNS, latest_state, live_state_as_of
+from ratewatch.operators.state import STATE_COLUMNS, live_state_as_of
 from ratewatch.plans.breaker import BreakerConfig, breaker_state
 from ratewatch.operators.windows import timed_tokens
 from ratewatch.sources.sinks import overwrite_partition

@@ -12,7 +12,9 @@ so malformed text gives nulls and the row stays. Spark's parser gives:
   fields null.
 
 Only the fields a query uses are parsed: Catalyst prunes the ``from_json``
-schema, so a count by token never materialises ``data``.
+schema, so a count by token never materialises ``data``. A query that needs
+both fields parses once into a struct column (``with_parsed``) and reads the
+fields from it; Catalyst does not inline a parse that is used twice.
 """
 
 from __future__ import annotations
@@ -43,6 +45,11 @@ def record_data(payload: Column | str = "payload") -> Column:
     return parse_payload(payload).getField("data")
 
 
+def with_parsed(df, payload: str = "payload", name: str = "_parsed"):
+    """``df`` with the parsed payload as one struct column ``name`` (one parse per row)."""
+    return df.withColumn(name, parse_payload(payload))
+
+
 def data_count(data: Column | str = "data") -> Column:
     """Number of elements of ``data``, null elements included; null for null data.
 

@@ -33,10 +33,9 @@ def _tokens(spark, data_dir):
 def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery with its payload parsed against the fixed two-field schema
     (a null struct where both fields are null)."""
-    p = parse_payload("payload")
-    both_null = p.getField("device_token").isNull() & p.getField("data").isNull()
-    return _records(spark, data_dir).select(
-        "seq_no", "arrival_ts", F.when(both_null, F.lit(None)).otherwise(p).alias("parsed"))
+    parsed = _records(spark, data_dir).select("seq_no", "arrival_ts", parse_payload("payload").alias("p"))
+    both_null = F.col("p.device_token").isNull() & F.col("p.data").isNull()
+    return parsed.select("seq_no", "arrival_ts", F.when(both_null, F.lit(None)).otherwise(F.col("p")).alias("parsed"))
 
 
 def flatten_record(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,3 +161,15 @@ def test_watermark_drops_late_records_after_it_moves(spark, scratch_dir):
     # a @ 00:00:55 arrives after the watermark passed 00:05 and is never counted.
     assert ("a", 0, 4) not in seen
     assert len(log) == len(seen)
+
+
+def test_stream_jobs_read_a_table_stored_as_a_folder(spark, scratch_dir, small_dir):
+    """The same records as one file or as a folder of files give the same state."""
+    from ratewatch.jobs import streams
+    from ratewatch.sources.tables import read_table
+    folder_table = os.path.join(scratch_dir, "device_records.parquet")
+    read_table(spark, small_dir, "device_records").repartition(5).write.parquet(folder_table)
+    as_folder = sorted(map(tuple, streams.breaker_state_stream(spark, scratch_dir).collect()))
+    as_file = sorted(map(tuple, streams.breaker_state_stream(spark, small_dir).collect()))
+    assert as_folder == as_file
+    assert streams.read_records(spark, scratch_dir).count() == read_table(spark, small_dir, "device_records").count()

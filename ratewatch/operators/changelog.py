@@ -93,3 +93,23 @@ def write_outcomes(writes: DataFrame) -> DataFrame:
         F.count_if(F.col("outcome") == "equal").alias("rejected_equal"),
         F.count_if(F.col("outcome") == "older").alias("rejected_older"),
         F.count_if(F.col("outcome") == "no_stamp").alias("rejected_no_stamp"))
+
+
+def upsert(current: DataFrame, updates: DataFrame, *, key: str = "id",
+           version: tuple[str, ...] = ("create_timestamp",), order_col: str | None = None) -> DataFrame:
+    """Upsert ``updates`` into a ``current`` state table: per key, insert when
+    absent; replace when the update's version is strictly greater; otherwise the
+    current row stays (equal versions included).
+
+    Versions compare column by column; a null version is lowest. Among several
+    updates of one key, the greatest version wins, ties to the earliest in
+    ``order_col`` (write order) when given. Both inputs need the same columns;
+    the result has them too. One shuffle by key.
+    """
+    cols = current.columns
+    tagged = (current.select(*cols, F.lit(0).alias("_side"))
+              .unionByName(updates.select(*cols, F.lit(1).alias("_side"))))
+    order = [F.col(v).desc_nulls_last() for v in version] + [F.col("_side").asc()]
+    if order_col:
+        order.append(F.col(order_col).asc())
+    return latest_per_key(tagged, key, order).select(*cols)

@@ -173,3 +173,15 @@ def test_stream_jobs_read_a_table_stored_as_a_folder(spark, scratch_dir, small_d
     as_file = sorted(map(tuple, streams.breaker_state_stream(spark, small_dir).collect()))
     assert as_folder == as_file
     assert streams.read_records(spark, scratch_dir).count() == read_table(spark, small_dir, "device_records").count()
+
+
+def test_compacted_changelog_is_the_state_view(spark, scratch_dir):
+    folder, root = f"{scratch_dir}/in", f"{scratch_dir}/run"
+    os.makedirs(folder)
+    for n, rows in enumerate(BATCHES):
+        _add_file(folder, n, rows)
+        _run(spark, folder, root)
+    snap = sb.compact_changelog(spark, f"{root}/changelog", f"{root}/snapshot")
+    assert {tuple(r) for r in snap.collect()} == FINAL
+    # The changelog is left as it was: every batch's rows are still there.
+    assert sb.read_changelog(spark, f"{root}/changelog").count() == sum(len(e) for e in EMITTED)

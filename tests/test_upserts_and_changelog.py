@@ -82,3 +82,24 @@ def test_compaction_is_idempotent(spark, small_dir):
     once = compact(read_table(spark, small_dir, "state_writes"))
     twice = compact(once)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+STATE = "id string, window_begin long, accumulate long, create_timestamp long, write_order long"
+
+
+def test_generic_upsert_keeps_current_on_equal_or_older_versions(spark):
+    from ratewatch.operators.changelog import upsert
+    current = spark.createDataFrame([("a", 0, 1, 100, 0), ("b", 0, 1, 100, 0), ("c", 0, 1, None, 0)], STATE)
+    updates = spark.createDataFrame([
+        ("a", 300, 5, 100, 1),   # equal stamp: rejected
+        ("b", 300, 5, 101, 2),   # newer: lands
+        ("b", 300, 6, 101, 3),   # same newer stamp, later: the earlier update wins
+        ("c", 300, 2, 50, 4),    # stored stamp missing: lands
+        ("d", 300, 1, None, 5),  # new key: inserted
+    ], STATE)
+    got = {r["id"]: (r["accumulate"], r["write_order"])
+           for r in upsert(current, updates, order_col="write_order").collect()}
+    assert got == {"a": (1, 0), "b": (5, 2), "c": (2, 4), "d": (1, 5)}
+    versioned = {r["id"]: r["accumulate"] for r in
+                 upsert(current, updates, version=("window_begin", "accumulate"), order_col="write_order").collect()}
+    assert versioned == {"a": 5, "b": 6, "c": 2, "d": 1}

@@ -36,3 +36,39 @@ def pending_records(records: DataFrame, offsets: DataFrame) -> DataFrame:
     joined = records.join(pos, "shard_id", "left")
     keep = F.col("resume_after_seq_no").isNull() | (F.col("seq_no") > F.col("resume_after_seq_no"))
     return joined.where(keep).drop("resume_after_seq_no")
+
+
+def committed_coverage(records: DataFrame, offsets: DataFrame, **ranges) -> DataFrame:
+    """Per shard: which deliveries the previous run committed, skipped or left pending.
+
+    A delivery is committed when some commit's [start_seq_no, end_seq_no]
+    range of its shard holds its sequence number; pending when it lies above
+    the shard's last committed number (or the shard has no commit); skipped
+    otherwise: at or below the resume position but in no committed range, i.e.
+    input a restart will never read again.
+
+    Containment is an as-of lookup: range starts and records are ordered
+    together by position (a range before a record at the same position), and
+    a record is covered when the largest range end seen so far reaches it.
+    The running maximum is split into sequence ranges, so a hot shard is not
+    one task. Columns: shard_id, resume_after_seq_no, records,
+    committed_records, skipped_records, pending_records.
+    """
+    from ratewatch.operators.sequence import running_max_before
+    starts = offsets.select("shard_id", F.col("start_seq_no").alias("_pos"), F.lit(0).alias("_kind"),
+                            F.col("end_seq_no").alias("_end"))
+    recs = records.select("shard_id", F.col("seq_no").alias("_pos"), F.lit(1).alias("_kind"),
+                          F.lit(None).cast("bigint").alias("_end"))
+    ordered = running_max_before(starts.unionByName(recs), "shard_id", ["_pos", "_kind"], "_end",
+                                 out_col="_reach", **ranges)
+    covered = ordered.where(F.col("_kind") == 1).select(
+        "shard_id", "_pos", F.coalesce(F.col("_reach") >= F.col("_pos"), F.lit(False)).alias("_covered"))
+    pos = committed_positions(offsets)
+    with_pos = covered.join(pos, "shard_id", "left")
+    pending = F.col("resume_after_seq_no").isNull() | (F.col("_pos") > F.col("resume_after_seq_no"))
+    return with_pos.groupBy("shard_id").agg(
+        F.max("resume_after_seq_no").alias("resume_after_seq_no"),
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("_covered")).alias("committed_records"),
+        F.count_if(~F.col("_covered") & ~pending).alias("skipped_records"),
+        F.count_if(pending).alias("pending_records"))

@@ -20,46 +20,61 @@ def _range_index(value: str, bounds: str):
     return F.size(F.filter(F.col(bounds), lambda b: b < F.col(value)))
 
 
-def late_records(records: DataFrame, delay_seconds: int = 300, *, ranges_per_shard: int = 64,
-                 bounds_sample: float = 0.01, group_col: str = "shard_id", order_col: str = "seq_no",
-                 time_col: str = "arrival_ts") -> DataFrame:
-    """Records stamped more than ``delay_seconds`` behind what their shard had
-    already delivered: arrival more than the delay before the largest arrival of
-    records with a smaller sequence number in the same shard.
-
-    Each shard is cut into ``ranges_per_shard`` sequence ranges at approximate
-    quantiles of a ``bounds_sample`` fraction of the records (the bounds only
-    balance the work; any bounds give the same result, and a shard missing
-    from the sample is one range). Within a range a window gives the running maximum of earlier
-    records; a small table of per-range maxima gives the maximum of all earlier
-    ranges. Copies of one record share its sequence number, so the strict
-    "smaller sequence number" frame ignores them; the late rows are
-    deduplicated at the end. Columns: shard_id, seq_no, arrival_ts, lag_seconds.
+def running_max_before(df: DataFrame, group_col: str, order_cols: list[str], value_col: str, *,
+                       ranges_per_group: int = 64, bounds_sample: float = 0.01,
+                       out_col: str = "_max_before") -> DataFrame:
+    """Per row, the largest ``value_col`` of the rows before it in its group,
+    ordered by ``order_cols`` (null for the first row).
+
+    Groups are cut into ``ranges_per_group`` ranges of the first order column
+    at approximate quantiles of a ``bounds_sample`` fraction of the rows (the
+    bounds only balance the work; any bounds give the same result, and a group
+    missing from the sample is one range). Within a range a window gives the
+    running maximum; a small table of per-range maxima, one row per range,
+    carries the maximum of all earlier ranges. Rows with an equal first order
+    column share a range, so ties keep their order. Adds ``out_col`` and
+    ``_range`` (the range index) to ``df``.
     """
-    base = records.select(group_col, order_col, time_col)
-    probs = [i / ranges_per_shard for i in range(1, ranges_per_shard)]
-    sample = base if bounds_sample >= 1 else base.sample(False, bounds_sample, seed=17)
+    lead = order_cols[0]
+    probs = [i / ranges_per_group for i in range(1, ranges_per_group)]
+    sample = df if bounds_sample >= 1 else df.sample(False, bounds_sample, seed=17)
     bounds = sample.groupBy(group_col).agg(
-        F.array_distinct(F.percentile_approx(order_col, probs, 10000)).alias("_bounds"))
-    ranged = base.join(bounds, group_col, "left").select(
-        group_col, order_col, time_col,
-        F.coalesce(_range_index(order_col, "_bounds"), F.lit(0)).alias("_range"))
+        F.array_distinct(F.percentile_approx(lead, probs, 10000)).alias("_bounds"))
+    ranged = df.join(bounds, group_col, "left").withColumn(
+        "_range", F.coalesce(_range_index(lead, "_bounds"), F.lit(0))).drop("_bounds")
 
-    earlier = (Window.partitionBy(group_col, "_range").orderBy(order_col)
-               .rangeBetween(Window.unboundedPreceding, -1))
-    local = ranged.withColumn("_local_max", F.max(time_col).over(earlier))
+    earlier = (Window.partitionBy(group_col, "_range").orderBy(*order_cols)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    local = ranged.withColumn("_local_max", F.max(value_col).over(earlier))
 
     # Per-range maxima come from the windowed rows, which are already
-    # partitioned by (shard, range): no second scan and no new shuffle.
+    # partitioned by (group, range): no second scan and no new shuffle.
     range_max = local.groupBy(group_col, "_range").agg(
-        F.max(F.greatest(F.col("_local_max"), F.col(time_col))).alias("_range_max"))
+        F.max(F.greatest(F.col("_local_max"), F.col(value_col))).alias("_range_max"))
     before = Window.partitionBy(group_col).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carry = range_max.select(group_col, "_range", F.max("_range_max").over(before).alias("_carry"))
 
     joined = local.join(carry, [group_col, "_range"], "left")
-    prev_max = F.greatest(F.col("_local_max"), F.col("_carry"))
-    lag_us = F.unix_micros(prev_max) - F.unix_micros(F.col(time_col))
-    late = joined.select(group_col, order_col, time_col, "_range", (lag_us / F.lit(MICROS)).alias("lag_seconds")) \
+    return joined.withColumn(out_col, F.greatest(F.col("_local_max"), F.col("_carry"))).drop("_local_max", "_carry")
+
+
+def late_records(records: DataFrame, delay_seconds: int = 300, *, ranges_per_shard: int = 64,
+                 bounds_sample: float = 0.01, group_col: str = "shard_id", order_col: str = "seq_no",
+                 time_col: str = "arrival_ts") -> DataFrame:
+    """Records stamped more than ``delay_seconds`` behind what their shard had
+    already delivered: arrival more than the delay before the largest arrival of
+    records with a smaller sequence number in the same shard.
+
+    Built on ``running_max_before``, so no shard is processed as one group.
+    Copies of a record share its sequence number and arrival, so seeing a copy
+    as "earlier" never makes a record late; late rows are deduplicated within
+    their range at the end. Columns: shard_id, seq_no, arrival_ts, lag_seconds.
+    """
+    base = records.select(group_col, order_col, time_col)
+    m = running_max_before(base, group_col, [order_col], time_col, ranges_per_group=ranges_per_shard,
+                           bounds_sample=bounds_sample, out_col="_prev_max")
+    lag_us = F.unix_micros(F.col("_prev_max")) - F.unix_micros(F.col(time_col))
+    late = m.select(group_col, order_col, time_col, "_range", (lag_us / F.lit(MICROS)).alias("lag_seconds")) \
         .where(F.col("lag_seconds") > F.lit(float(delay_seconds)))
     # Copies of a record share its range: keep one without a new shuffle.
     copies = Window.partitionBy(group_col, "_range", order_col).orderBy(time_col)

@@ -75,3 +75,44 @@ def test_retry_pairs_match_a_scan_of_each_group(spark):
                for x in retry_pairs(df, 30, bucket_seconds=bucket).collect()}
         assert got == want
     assert want
+
+
+def test_committed_coverage_against_interval_scan(spark):
+    """Made-up commits with gaps, overlaps, repeats and an unread shard."""
+    from ratewatch.operators.offsets import committed_coverage
+    rng = random.Random(5)
+    commits, records = [], []
+    for shard in ("s0", "s1", "s2"):
+        pos = 0
+        for b in range(12):
+            start = pos + rng.choice([1, 1, 1, 5])          # sometimes a gap
+            end = start + rng.randint(0, 40)
+            if rng.random() < 0.2:
+                start = max(0, start - 10)                  # overlap with the previous range
+            commits.append((b, shard, start, end))
+            if rng.random() < 0.2:
+                commits.append((b, shard, start, end))      # a repeated commit
+            pos = end
+    for i in range(3000):
+        shard = rng.choice(["s0", "s1", "s1", "s2", "s3"])  # s3 was never read
+        records.append((i, shard, rng.randint(0, 700)))
+    offs = spark.createDataFrame([(i, b, sh, st, en) for i, (b, sh, st, en) in enumerate(commits)],
+                                 "commit_id long, batch_id long, shard_id string, start_seq_no long, end_seq_no long")
+    recs = spark.createDataFrame([(sq, sh) for _, sh, sq in records], "seq_no long, shard_id string")
+    want = {}
+    for _, sh, sq in records:
+        ranges = [(st, en) for _, s, st, en in commits if s == sh]
+        resume = max((en for _, en in ranges), default=None)
+        row = want.setdefault(sh, [resume, 0, 0, 0, 0])
+        row[1] += 1
+        if any(st <= sq <= en for st, en in ranges):
+            row[2] += 1
+        elif resume is not None and sq <= resume:
+            row[3] += 1
+        else:
+            row[4] += 1
+    for ranges, sample in ((1, 1.0), (7, 1.0), (32, 0.3)):
+        got = {r["shard_id"]: list(r)[1:] for r in
+               committed_coverage(recs, offs, ranges_per_group=ranges, bounds_sample=sample).collect()}
+        assert got == want
+    assert sum(v[3] for v in want.values()) > 0

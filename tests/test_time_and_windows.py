@@ -57,3 +57,13 @@ def test_wall_clock_read_as_utc(spark):
     df = spark.createDataFrame([("2024-01-01 00:00:07.25",)], "s string").select(
         F.col("s").cast("timestamp_ntz").alias("t"))
     assert df.select(F.unix_micros(ntz_as_utc("t"))).first()[0] == 1_704_067_207_250_000
+
+
+def test_stamp_time_is_one_instant_within_the_run(spark, small_dir):
+    import datetime as dt
+    from ratewatch.jobs.records import stamp_time
+    before = dt.datetime.now(dt.timezone.utc).timestamp()
+    got = stamp_time(spark, small_dir).select(F.unix_micros("processing_time").alias("u")).distinct().collect()
+    after = dt.datetime.now(dt.timezone.utc).timestamp()
+    assert len(got) == 1
+    assert before - 1 <= got[0]["u"] / 1e6 <= after + 1

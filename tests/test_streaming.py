@@ -185,3 +185,19 @@ def test_compacted_changelog_is_the_state_view(spark, scratch_dir):
     assert {tuple(r) for r in snap.collect()} == FINAL
     # The changelog is left as it was: every batch's rows are still there.
     assert sb.read_changelog(spark, f"{root}/changelog").count() == sum(len(e) for e in EMITTED)
+
+
+def test_odd_records_over_many_micro_batches_equal_the_batch_job(spark, scratch_dir, odd_dir):
+    """Nulls, copies and the null/'None' token collision, spread over micro-batches."""
+    from ratewatch.jobs.breaker import changelog
+    from ratewatch.jobs.streams import DEFAULT, run_breaker_stream
+    from ratewatch.operators.state import latest_state
+    from ratewatch.sources.tables import DEVICE_RECORDS_SCHEMA, read_table
+    folder = os.path.join(scratch_dir, "device_records")
+    read_table(spark, odd_dir, "device_records").repartition(6).write.parquet(folder)
+    records = read_records_stream(spark, folder, schema=DEVICE_RECORDS_SCHEMA, max_files_per_trigger=1)
+    path = run_breaker_stream(spark, records, f"{scratch_dir}/run", config=DEFAULT)
+    assert sb.read_changelog(spark, path).select("batch_id").distinct().count() >= 6
+    streamed = sorted(map(tuple, sb.state_view(spark, path).collect()))
+    batch = sorted(map(tuple, latest_state(changelog(spark, odd_dir)).select(*STATE_COLUMNS).collect()))
+    assert streamed == batch

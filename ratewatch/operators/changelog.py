@@ -67,26 +67,27 @@ def notification_per_write(changelog: DataFrame) -> DataFrame:
                           [F.col("accumulate").desc(), F.col("write_id").desc()])
 
 
-def write_outcomes(writes: DataFrame) -> DataFrame:
+def write_outcomes(writes: DataFrame, **ranges) -> DataFrame:
     """Per batch: writes issued, and how the store's conditional rule treated them.
 
     A key's first write lands; a later one lands when its stamp is above the
     stored stamp (the greatest stamp the key had so far) or nothing was
-    stored yet; otherwise it is rejected as equal, older or unstamped.
-    Columns: batch_id, writes, landed, rejected_equal, rejected_older,
-    rejected_no_stamp.
+    stored yet; otherwise it is rejected as equal, older or unstamped. The
+    "so far" maxima come from ``running_max_before``, so a key written in
+    every batch (``db``) is not one task. Columns: batch_id, writes, landed,
+    rejected_equal, rejected_older, rejected_no_stamp.
     """
-    from pyspark.sql import Window
-    order = Window.partitionBy("id").orderBy("write_id")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    stored = F.max("create_timestamp").over(earlier)
-    stamp = F.col("create_timestamp")
-    outcome = (F.when(F.row_number().over(order) == 1, F.lit("landed"))
+    from ratewatch.operators.sequence import running_max_before
+    base = writes.select("id", "write_id", "batch_id", "create_timestamp")
+    prior = running_max_before(base, "id", ["write_id"], ["write_id", "create_timestamp"],
+                               out_col=["_earlier_write", "_stored"], **ranges)
+    stamp, stored = F.col("create_timestamp"), F.col("_stored")
+    outcome = (F.when(F.col("_earlier_write").isNull(), F.lit("landed"))
                .when(stamp.isNull(), F.lit("no_stamp"))
                .when(stored.isNull() | (stamp > stored), F.lit("landed"))
                .when(stamp == stored, F.lit("equal"))
                .otherwise(F.lit("older")))
-    tagged = writes.select("batch_id", outcome.alias("outcome"))
+    tagged = prior.select("batch_id", outcome.alias("outcome"))
     return tagged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("writes"),
         F.count_if(F.col("outcome") == "landed").alias("landed"),

@@ -20,11 +20,12 @@ def _range_index(value: str, bounds: str):
     return F.size(F.filter(F.col(bounds), lambda b: b < F.col(value)))
 
 
-def running_max_before(df: DataFrame, group_col: str, order_cols: list[str], value_col: str, *,
+def running_max_before(df: DataFrame, group_col: str, order_cols: list[str], value_col: str | list[str], *,
                        ranges_per_group: int = 64, bounds_sample: float = 0.01,
-                       out_col: str = "_max_before") -> DataFrame:
+                       out_col: str | list[str] = "_max_before") -> DataFrame:
     """Per row, the largest ``value_col`` of the rows before it in its group,
-    ordered by ``order_cols`` (null for the first row).
+    ordered by ``order_cols`` (null for the first row). Several value columns
+    (with as many output columns) are computed in the same pass.
 
     Groups are cut into ``ranges_per_group`` ranges of the first order column
     at approximate quantiles of a ``bounds_sample`` fraction of the rows (the
@@ -32,9 +33,11 @@ def running_max_before(df: DataFrame, group_col: str, order_cols: list[str], val
     missing from the sample is one range). Within a range a window gives the
     running maximum; a small table of per-range maxima, one row per range,
     carries the maximum of all earlier ranges. Rows with an equal first order
-    column share a range, so ties keep their order. Adds ``out_col`` and
-    ``_range`` (the range index) to ``df``.
+    column share a range, so ties keep their order. Adds the output columns
+    and ``_range`` (the range index) to ``df``.
     """
+    values = [value_col] if isinstance(value_col, str) else list(value_col)
+    outs = [out_col] if isinstance(out_col, str) else list(out_col)
     lead = order_cols[0]
     probs = [i / ranges_per_group for i in range(1, ranges_per_group)]
     sample = df if bounds_sample >= 1 else df.sample(False, bounds_sample, seed=17)
@@ -45,17 +48,20 @@ def running_max_before(df: DataFrame, group_col: str, order_cols: list[str], val
 
     earlier = (Window.partitionBy(group_col, "_range").orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, -1))
-    local = ranged.withColumn("_local_max", F.max(value_col).over(earlier))
+    local = ranged.select("*", *[F.max(v).over(earlier).alias(f"_local{i}") for i, v in enumerate(values)])
 
     # Per-range maxima come from the windowed rows, which are already
     # partitioned by (group, range): no second scan and no new shuffle.
     range_max = local.groupBy(group_col, "_range").agg(
-        F.max(F.greatest(F.col("_local_max"), F.col(value_col))).alias("_range_max"))
+        *[F.max(F.greatest(F.col(f"_local{i}"), F.col(v))).alias(f"_rmax{i}") for i, v in enumerate(values)])
     before = Window.partitionBy(group_col).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carry = range_max.select(group_col, "_range", F.max("_range_max").over(before).alias("_carry"))
+    carry = range_max.select(group_col, "_range",
+                             *[F.max(f"_rmax{i}").over(before).alias(f"_carry{i}") for i in range(len(values))])
 
     joined = local.join(carry, [group_col, "_range"], "left")
-    return joined.withColumn(out_col, F.greatest(F.col("_local_max"), F.col("_carry"))).drop("_local_max", "_carry")
+    for i, o in enumerate(outs):
+        joined = joined.withColumn(o, F.greatest(F.col(f"_local{i}"), F.col(f"_carry{i}")))
+    return joined.drop(*[f"_local{i}" for i in range(len(values))], *[f"_carry{i}" for i in range(len(values))])
 
 
 def late_records(records: DataFrame, delay_seconds: int = 300, *, ranges_per_shard: int = 64,

@@ -103,3 +103,34 @@ def test_generic_upsert_keeps_current_on_equal_or_older_versions(spark):
     versioned = {r["id"]: r["accumulate"] for r in
                  upsert(current, updates, version=("window_begin", "accumulate"), order_col="write_order").collect()}
     assert versioned == {"a": 5, "b": 6, "c": 2, "d": 1}
+
+
+def test_write_outcomes_equal_a_sequential_replay(spark):
+    from ratewatch.operators.changelog import write_outcomes
+    rng = random.Random(9)
+    rows, want = [], {}
+    stored = {}
+    for i in range(800):
+        key = rng.choice(["db", "db", "db", "device#a", "device#b"])  # db is hot
+        stamp = None if rng.random() < 0.08 else rng.randint(100, 160)
+        batch = i // 40
+        rows.append(_w(i, key, stamp, 1, batch=batch))
+        w = want.setdefault(batch, [0, 0, 0, 0, 0])
+        w[0] += 1
+        if key not in stored:
+            stored[key] = stamp
+            w[1] += 1
+        elif stamp is None:
+            w[4] += 1
+        elif stored[key] is None or stamp > stored[key]:
+            stored[key] = stamp
+            w[1] += 1
+        elif stamp == stored[key]:
+            w[2] += 1
+        else:
+            w[3] += 1
+    df = spark.createDataFrame(rows, WRITES)
+    for ranges, sample in ((1, 1.0), (9, 1.0), (64, 0.2)):
+        got = {r["batch_id"]: list(r)[1:] for r in
+               write_outcomes(df, ranges_per_group=ranges, bounds_sample=sample).collect()}
+        assert got == want

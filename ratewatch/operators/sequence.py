@@ -88,16 +88,21 @@ def late_records(records: DataFrame, delay_seconds: int = 300, *, ranges_per_sha
             .select(group_col, order_col, time_col, "lag_seconds"))
 
 
-def retry_pairs(records: DataFrame, max_gap_seconds: int = 30, *, bucket_seconds: int = 3600) -> DataFrame:
+def retry_pairs(records: DataFrame, max_gap_seconds: int = 30, *, bucket_seconds: int = 3600,
+                max_rows_per_bucket: int = 500_000) -> DataFrame:
     """Records a producer sent again: same partition key and identical payload,
     the previous such record (by arrival, then sequence number) at most
     ``max_gap_seconds`` earlier.
 
-    The group of one key and payload can be huge, so it is split by arrival
-    into ``bucket_seconds`` buckets; each bucket also sees the records of the
-    previous bucket's last ``max_gap_seconds``. A predecessor close enough to
-    count is therefore always inside the bucket's view, and a record whose
-    true predecessor is further away finds none in it. Copies (same shard and
+    The group of one key and payload can be huge (a device repeating the same
+    heartbeat), so it is split by arrival into buckets of ``bucket_seconds``;
+    a bucket holding more than ``max_rows_per_bucket`` rows of one group is cut
+    further into equal sub-buckets, never narrower than the gap (the bucket
+    sizes come from one counting pass on a hash of the payload; they only
+    balance the work and do not change the result). Each bucket also sees
+    the records of the previous bucket's last ``max_gap_seconds``, so a
+    predecessor close enough to count is always in view, and a record whose
+    true predecessor is further away finds none. Copies (same shard and
     sequence number) are adjacent in that order and are skipped.
     Columns: shard_id, seq_no, previous_seq_no, gap_ms.
     """
@@ -105,14 +110,30 @@ def retry_pairs(records: DataFrame, max_gap_seconds: int = 30, *, bucket_seconds
     gap_us = int(max_gap_seconds) * MICROS
     if gap_us > bucket_us:
         raise ValueError("bucket_seconds must not be shorter than max_gap_seconds")
+    most_parts = max(1, bucket_us // max(gap_us, 1))
     us = F.unix_micros("arrival_ts")
-    own = F.floor(us / F.lit(bucket_us)).cast("bigint")
     base = records.where(F.col("payload").isNotNull()).select(
-        "shard_id", "seq_no", "partition_key", "payload", "arrival_ts", us.alias("_us"), own.alias("_own"))
-    # A record in the last gap of its bucket is also shown to the next bucket.
-    spill = F.when(F.col("_us") >= (F.col("_own") + 1) * F.lit(bucket_us) - F.lit(gap_us),
-                   F.array(F.col("_own"), F.col("_own") + 1)).otherwise(F.array(F.col("_own")))
-    viewed = base.select("*", F.explode(spill).alias("_bucket"))
+        "shard_id", "seq_no", "partition_key", "payload", us.alias("_us"),
+        F.floor(us / F.lit(bucket_us)).cast("bigint").alias("_coarse"),
+        F.xxhash64("payload").alias("_h"))
+    hot = (base.groupBy("partition_key", "_h", "_coarse").agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > F.lit(int(max_rows_per_bucket)))
+           .select("partition_key", "_h", "_coarse",
+                   F.least(F.ceil(F.col("_n") / F.lit(int(max_rows_per_bucket))),
+                           F.lit(int(most_parts))).cast("bigint").alias("_k")))
+    split = base.join(hot, ["partition_key", "_h", "_coarse"], "left").withColumn(
+        "_k", F.coalesce(F.col("_k"), F.lit(1).cast("bigint")))
+    start = F.col("_coarse") * F.lit(bucket_us)
+    sub = F.floor((F.col("_us") - start) * F.col("_k") / F.lit(bucket_us)).cast("bigint")
+    split = split.withColumn("_sub", sub)
+    own = F.col("_coarse") * F.lit(int(most_parts)) + F.col("_sub")
+    # First instant of the next sub-bucket, and the key of the bucket there.
+    sub_end = start + F.ceil((F.col("_sub") + 1) * F.lit(bucket_us) / F.col("_k")).cast("bigint")
+    next_key = F.when(F.col("_sub") == F.col("_k") - 1, (F.col("_coarse") + 1) * F.lit(int(most_parts))) \
+        .otherwise(own + 1)
+    spill = F.when(F.col("_us") >= sub_end - F.lit(gap_us), F.array(own, next_key)).otherwise(F.array(own))
+    viewed = split.select("shard_id", "seq_no", "partition_key", "payload", "_us",
+                          own.alias("_own"), F.explode(spill).alias("_bucket"))
     w = Window.partitionBy("partition_key", "payload", "_bucket").orderBy("_us", "seq_no", "shard_id")
     with_prev = viewed.select(
         "shard_id", "seq_no", "_us", "_own", "_bucket",

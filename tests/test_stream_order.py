@@ -70,9 +70,9 @@ def test_retry_pairs_match_a_scan_of_each_group(spark):
             gap = _us(cur) - _us(prev)
             if gap <= 30 * 1_000_000:
                 want[(cur[1], cur[0])] = (prev[0], gap // 1000)
-    for bucket in (30, 45, 3600):
+    for bucket, limit in ((30, 500_000), (45, 500_000), (3600, 500_000), (3600, 3), (7200, 1), (95, 2)):
         got = {(x["shard_id"], x["seq_no"]): (x["previous_seq_no"], x["gap_ms"])
-               for x in retry_pairs(df, 30, bucket_seconds=bucket).collect()}
+               for x in retry_pairs(df, 30, bucket_seconds=bucket, max_rows_per_bucket=limit).collect()}
         assert got == want
     assert want
 

@@ -65,9 +65,14 @@ def stale_flag_report(spark: SparkSession, data_dir: str, as_of: int = REPORT_AS
 
 def breaker_state_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest state with each stream record counted once (copies sharing shard and
-    sequence number collapsed; producer retries under a new number still count)."""
-    records = read_table(spark, data_dir, "device_records").dropDuplicates(["shard_id", "seq_no"])
-    return latest_state(breaker_changelog(timed_tokens(records), DEFAULT))
+    sequence number collapsed; producer retries under a new number still count).
+
+    Payloads are parsed before the copies are collapsed, so the shuffle that
+    collapses them carries the arrival time and token, not the payload text.
+    """
+    tokens = timed_tokens(read_table(spark, data_dir, "device_records"), keep=["shard_id", "seq_no"])
+    distinct = tokens.dropDuplicates(["shard_id", "seq_no"]).drop("shard_id", "seq_no")
+    return latest_state(breaker_changelog(distinct, DEFAULT))
 
 
 def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:

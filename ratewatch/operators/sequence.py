@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewatch.operators.joins import join_small
+
 MICROS = 1_000_000
 
 
@@ -96,10 +98,11 @@ def retry_pairs(records: DataFrame, max_gap_seconds: int = 30, *, bucket_seconds
 
     The group of one key and payload can be huge (a device repeating the same
     heartbeat), so it is split by arrival into buckets of ``bucket_seconds``;
-    a bucket holding more than ``max_rows_per_bucket`` rows of one group is cut
-    further into equal sub-buckets, never narrower than the gap (the bucket
-    sizes come from one counting pass on a hash of the payload; they only
-    balance the work and do not change the result). Each bucket also sees
+    a bucket where one key has more than ``max_rows_per_bucket`` rows is cut
+    further into equal sub-buckets, never narrower than the gap (the sizes
+    come from a counting pass over the narrow key and time columns; a key's
+    count bounds each of its payload groups, and sizes only balance the work,
+    never change the result). Each bucket also sees
     the records of the previous bucket's last ``max_gap_seconds``, so a
     predecessor close enough to count is always in view, and a record whose
     true predecessor is further away finds none. Copies (same shard and
@@ -112,16 +115,15 @@ def retry_pairs(records: DataFrame, max_gap_seconds: int = 30, *, bucket_seconds
         raise ValueError("bucket_seconds must not be shorter than max_gap_seconds")
     most_parts = max(1, bucket_us // max(gap_us, 1))
     us = F.unix_micros("arrival_ts")
-    base = records.where(F.col("payload").isNotNull()).select(
-        "shard_id", "seq_no", "partition_key", "payload", us.alias("_us"),
-        F.floor(us / F.lit(bucket_us)).cast("bigint").alias("_coarse"),
-        F.xxhash64("payload").alias("_h"))
-    hot = (base.groupBy("partition_key", "_h", "_coarse").agg(F.count(F.lit(1)).alias("_n"))
+    coarse = F.floor(us / F.lit(bucket_us)).cast("bigint").alias("_coarse")
+    hot = (records.groupBy("partition_key", coarse).agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") > F.lit(int(max_rows_per_bucket)))
-           .select("partition_key", "_h", "_coarse",
+           .select("partition_key", "_coarse",
                    F.least(F.ceil(F.col("_n") / F.lit(int(max_rows_per_bucket))),
                            F.lit(int(most_parts))).cast("bigint").alias("_k")))
-    split = base.join(hot, ["partition_key", "_h", "_coarse"], "left").withColumn(
+    base = records.where(F.col("payload").isNotNull()).select(
+        "shard_id", "seq_no", "partition_key", "payload", us.alias("_us"), coarse)
+    split = join_small(base, hot, ["partition_key", "_coarse"], "left").withColumn(
         "_k", F.coalesce(F.col("_k"), F.lit(1).cast("bigint")))
     start = F.col("_coarse") * F.lit(bucket_us)
     sub = F.floor((F.col("_us") - start) * F.col("_k") / F.lit(bucket_us)).cast("bigint")

@@ -17,9 +17,16 @@ from ratewatch.operators.joins import join_small
 MICROS = 1_000_000
 
 
-def _range_index(value: str, bounds: str):
-    """Index of the range holding ``value``: how many bounds lie strictly below it."""
-    return F.size(F.filter(F.col(bounds), lambda b: b < F.col(value)))
+def _range_index(value: str, bounds: str, coarse: str):
+    """Index of the range holding ``value``: how many sorted bounds lie strictly
+    below it. Two short lookups: first every 8th bound (``coarse``), then the
+    seven bounds inside the block found, instead of one pass over all bounds."""
+    def below(arr):
+        return F.size(F.filter(arr, lambda b: b < F.col(value)))
+
+    blocks = below(F.col(coarse))
+    inner = F.slice(F.col(bounds), blocks * 8 + 1, F.lit(7))
+    return blocks * 8 + below(inner)
 
 
 def running_max_before(df: DataFrame, group_col: str, order_cols: list[str], value_col: str | list[str], *,
@@ -44,9 +51,11 @@ def running_max_before(df: DataFrame, group_col: str, order_cols: list[str], val
     probs = [i / ranges_per_group for i in range(1, ranges_per_group)]
     sample = df if bounds_sample >= 1 else df.sample(False, bounds_sample, seed=17)
     bounds = sample.groupBy(group_col).agg(
-        F.array_distinct(F.percentile_approx(lead, probs, 10000)).alias("_bounds"))
+        F.array_sort(F.array_distinct(F.percentile_approx(lead, probs, 10000))).alias("_bounds"))
+    # Every 8th bound (the 8th, 16th, ...), for the two-step lookup.
+    bounds = bounds.withColumn("_coarse", F.filter("_bounds", lambda b, i: i % 8 == 7))
     ranged = df.join(bounds, group_col, "left").withColumn(
-        "_range", F.coalesce(_range_index(lead, "_bounds"), F.lit(0))).drop("_bounds")
+        "_range", F.coalesce(_range_index(lead, "_bounds", "_coarse"), F.lit(0))).drop("_bounds", "_coarse")
 
     earlier = (Window.partitionBy(group_col, "_range").orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, -1))

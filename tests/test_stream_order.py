@@ -116,3 +116,19 @@ def test_committed_coverage_against_interval_scan(spark):
                committed_coverage(recs, offs, ranges_per_group=ranges, bounds_sample=sample).collect()}
         assert got == want
     assert sum(v[3] for v in want.values()) > 0
+
+
+def test_range_index_counts_bounds_below(spark):
+    import bisect
+    from pyspark.sql import functions as F
+    from ratewatch.operators.sequence import _range_index
+    rng = random.Random(1)
+    rows = []
+    for n in (0, 1, 7, 8, 9, 63):
+        bounds = sorted(set(rng.randint(0, 1000) for _ in range(n)))
+        for v in [rng.randint(-5, 1005) for _ in range(40)] + bounds:
+            rows.append((bounds, v, bisect.bisect_left(bounds, v)))
+    df = spark.createDataFrame(rows, "b array<long>, v long, want int")
+    df = df.withColumn("c", F.filter("b", lambda x, i: i % 8 == 7))
+    got = df.select((_range_index("v", "b", "c") == F.col("want")).alias("ok")).where("NOT ok").count()
+    assert got == 0

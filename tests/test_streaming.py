@@ -201,3 +201,21 @@ def test_odd_records_over_many_micro_batches_equal_the_batch_job(spark, scratch_
     streamed = sorted(map(tuple, sb.state_view(spark, path).collect()))
     batch = sorted(map(tuple, latest_state(changelog(spark, odd_dir)).select(*STATE_COLUMNS).collect()))
     assert streamed == batch
+
+
+def test_stream_dedupe_equals_the_deduplicated_batch_job(spark, scratch_dir, odd_dir):
+    """Copies delivered in different micro-batches are counted once."""
+    from ratewatch.jobs.breaker import breaker_state_deduplicated
+    from ratewatch.jobs.streams import DEFAULT
+    from ratewatch.sources.tables import DEVICE_RECORDS_SCHEMA, read_table
+    folder = os.path.join(scratch_dir, "device_records")
+    read_table(spark, odd_dir, "device_records").repartition(4).write.parquet(folder)
+    want = sorted(map(tuple, breaker_state_deduplicated(spark, odd_dir).collect()))
+    for delay in (None, "30 days"):  # longer than the data span: nothing is late
+        root = f"{scratch_dir}/run-{delay}"
+        records = read_records_stream(spark, folder, schema=DEVICE_RECORDS_SCHEMA, max_files_per_trigger=1)
+        q = sb.start_breaker_stream(records, DEFAULT, changelog_path=f"{root}/changelog", checkpoint=f"{root}/ck",
+                                    watermark_delay=delay, trigger={"availableNow": True},
+                                    dedupe_key=["shard_id", "seq_no"])
+        q.awaitTermination()
+        assert sorted(map(tuple, sb.state_view(spark, f"{root}/changelog").collect())) == want, delay

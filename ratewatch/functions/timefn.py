@@ -60,14 +60,18 @@ def truncate_instant(ts: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(size)))
 
 
-def utc_wall_clock(ts: Column | str) -> Column:
-    """The instant as a TIMESTAMP_NTZ holding its UTC wall-clock time."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-
-
 def iso_utc_from_seconds(seconds: Column | str) -> Column:
-    """Epoch seconds formatted ``yyyy-MM-ddTHH:mm:ss`` in UTC."""
-    return F.date_format(utc_wall_clock(F.timestamp_seconds(_col(seconds))), "yyyy-MM-dd'T'HH:mm:ss")
+    """Epoch seconds formatted ``yyyy-MM-ddTHH:mm:ss`` in UTC.
+
+    Built from day and second-of-day arithmetic, so no local wall-clock time
+    (ambiguous in the hour a daylight-saving change repeats) is involved.
+    """
+    s = _col(seconds)
+    of_day = F.pmod(s, F.lit(86400))
+    day = F.date_from_unix_date(((s - of_day) / F.lit(86400)).cast("int"))
+    clock = F.format_string("%02d:%02d:%02d", (of_day / 3600).cast("int"),
+                            (F.pmod(of_day, F.lit(3600)) / 60).cast("int"), F.pmod(of_day, F.lit(60)).cast("int"))
+    return F.concat(day.cast("string"), F.lit("T"), clock)
 
 
 def ntz_as_utc(ts: Column | str) -> Column:

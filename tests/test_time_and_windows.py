@@ -67,3 +67,10 @@ def test_stamp_time_is_one_instant_within_the_run(spark, small_dir):
     after = dt.datetime.now(dt.timezone.utc).timestamp()
     assert len(got) == 1
     assert before - 1 <= got[0]["u"] / 1e6 <= after + 1
+
+
+def test_iso_text_in_the_repeated_daylight_saving_hour(spark):
+    # 08:30 and 09:30 UTC on 2026-11-01 are both 01:30 on Los Angeles clocks.
+    df = spark.createDataFrame([(1793521800,), (1793525400,), (0,), (-1,)], "s long")
+    got = [r[0] for r in df.select(iso_utc_from_seconds("s")).collect()]
+    assert got == ["2026-11-01T08:30:00", "2026-11-01T09:30:00", "1970-01-01T00:00:00", "1969-12-31T23:59:59"]

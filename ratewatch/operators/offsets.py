@@ -72,3 +72,33 @@ def committed_coverage(records: DataFrame, offsets: DataFrame, **ranges) -> Data
         F.count_if(F.col("_covered")).alias("committed_records"),
         F.count_if(~F.col("_covered") & ~pending).alias("skipped_records"),
         F.count_if(pending).alias("pending_records"))
+
+
+def double_read_records(records: DataFrame, offsets: DataFrame, **ranges) -> DataFrame:
+    """Records that two or more different committed ranges of their shard hold:
+    input a run processed twice after overlapping commits (a repeated commit of
+    the same range counts once).
+
+    A sweep line per shard: +1 at each range start, -1 just after each range
+    end, records in between; the running sum before a record is the number
+    of ranges holding it. It runs on the range-split running sum, so a hot
+    shard is not one task. One row per record (copies collapsed).
+    Columns: shard_id, seq_no, ranges.
+    """
+    from pyspark.sql import Window
+
+    from ratewatch.operators.sequence import running_before
+    commits = offsets.select("shard_id", "start_seq_no", "end_seq_no").distinct()
+    opens = commits.select("shard_id", F.col("start_seq_no").alias("_pos"), F.lit(0).alias("_kind"),
+                           F.lit(1).alias("_delta"))
+    closes = commits.select("shard_id", (F.col("end_seq_no") + 1).alias("_pos"), F.lit(0).alias("_kind"),
+                            F.lit(-1).alias("_delta"))
+    recs = records.select("shard_id", F.col("seq_no").alias("_pos"), F.lit(1).alias("_kind"),
+                          F.lit(0).alias("_delta"))
+    swept = running_before(opens.unionByName(closes).unionByName(recs), "shard_id", ["_pos", "_kind"], "_delta",
+                           how="sum", out_col="_holding", **ranges)
+    hits = swept.where((F.col("_kind") == 1) & (F.col("_holding") >= 2))
+    # Copies of a record share its range: keep one without a new shuffle.
+    copies = Window.partitionBy("shard_id", "_range", "_pos").orderBy("_kind")
+    return (hits.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
+            .select("shard_id", F.col("_pos").alias("seq_no"), F.col("_holding").cast("bigint").alias("ranges")))

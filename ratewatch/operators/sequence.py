@@ -29,22 +29,26 @@ def _range_index(value: str, bounds: str, coarse: str):
     return blocks * 8 + below(inner)
 
 
-def running_max_before(df: DataFrame, group_col: str, order_cols: list[str], value_col: str | list[str], *,
-                       ranges_per_group: int = 64, bounds_sample: float = 0.01,
-                       out_col: str | list[str] = "_max_before") -> DataFrame:
-    """Per row, the largest ``value_col`` of the rows before it in its group,
-    ordered by ``order_cols`` (null for the first row). Several value columns
-    (with as many output columns) are computed in the same pass.
+def running_before(df: DataFrame, group_col: str, order_cols: list[str], value_col: str | list[str], *,
+                   how: str = "max", ranges_per_group: int = 64, bounds_sample: float = 0.01,
+                   out_col: str | list[str] = "_before") -> DataFrame:
+    """Per row, an aggregate (``how``: "max" or "sum") of ``value_col`` over the
+    rows before it in its group, ordered by ``order_cols``. Several value
+    columns (with as many output columns) are computed in the same pass. A
+    running maximum is null for a group's first row; a running sum is 0.
 
     Groups are cut into ``ranges_per_group`` ranges of the first order column
     at approximate quantiles of a ``bounds_sample`` fraction of the rows (the
     bounds only balance the work; any bounds give the same result, and a group
     missing from the sample is one range). Within a range a window gives the
-    running maximum; a small table of per-range maxima, one row per range,
-    carries the maximum of all earlier ranges. Rows with an equal first order
-    column share a range, so ties keep their order. Adds the output columns
-    and ``_range`` (the range index) to ``df``.
+    running aggregate; a small table with one row per range carries the
+    aggregate of all earlier ranges. Rows with an equal first order column
+    share a range, so ties keep their order. Adds the output columns and
+    ``_range`` (the range index) to ``df``.
     """
+    if how not in ("max", "sum"):
+        raise ValueError("how must be 'max' or 'sum'")
+    agg = F.max if how == "max" else F.sum
     values = [value_col] if isinstance(value_col, str) else list(value_col)
     outs = [out_col] if isinstance(out_col, str) else list(out_col)
     lead = order_cols[0]
@@ -59,22 +63,38 @@ def running_max_before(df: DataFrame, group_col: str, order_cols: list[str], val
 
     earlier = (Window.partitionBy(group_col, "_range").orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, -1))
-    local = ranged.select("*", *[F.max(v).over(earlier).alias(f"_local{i}") for i, v in enumerate(values)])
+    local = ranged.select("*", *[agg(v).over(earlier).alias(f"_local{i}") for i, v in enumerate(values)])
 
-    # Per-range maxima come from the windowed rows, which are already
+    # Per-range aggregates come from the windowed rows, which are already
     # partitioned by (group, range): no second scan and no new shuffle.
-    range_max = local.groupBy(group_col, "_range").agg(
-        *[F.max(F.greatest(F.col(f"_local{i}"), F.col(v))).alias(f"_rmax{i}") for i, v in enumerate(values)])
+    if how == "max":
+        per_range = [F.max(F.greatest(F.col(f"_local{i}"), F.col(v))).alias(f"_r{i}") for i, v in enumerate(values)]
+    else:
+        last = F.struct(*order_cols)
+        per_range = [F.max_by(F.coalesce(F.col(f"_local{i}"), F.lit(0)) + F.coalesce(F.col(v), F.lit(0)), last)
+                     .alias(f"_r{i}") for i, v in enumerate(values)]
+    range_agg = local.groupBy(group_col, "_range").agg(*per_range)
     before = Window.partitionBy(group_col).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carry = range_max.select(group_col, "_range",
-                             *[F.max(f"_rmax{i}").over(before).alias(f"_carry{i}") for i in range(len(values))])
+    carry = range_agg.select(group_col, "_range",
+                             *[agg(f"_r{i}").over(before).alias(f"_carry{i}") for i in range(len(values))])
 
     joined = local.join(carry, [group_col, "_range"], "left")
     for i, o in enumerate(outs):
-        joined = joined.withColumn(o, F.greatest(F.col(f"_local{i}"), F.col(f"_carry{i}")))
+        if how == "max":
+            joined = joined.withColumn(o, F.greatest(F.col(f"_local{i}"), F.col(f"_carry{i}")))
+        else:
+            joined = joined.withColumn(o, F.coalesce(F.col(f"_local{i}"), F.lit(0))
+                                       + F.coalesce(F.col(f"_carry{i}"), F.lit(0)))
     return joined.drop(*[f"_local{i}" for i in range(len(values))], *[f"_carry{i}" for i in range(len(values))])
 
 
+def running_max_before(df: DataFrame, group_col: str, order_cols: list[str], value_col: str | list[str],
+                       **kw) -> DataFrame:
+    """``running_before`` with ``how="max"``: the largest value before each row."""
+    kw.setdefault("out_col", "_max_before")
+    return running_before(df, group_col, order_cols, value_col, how="max", **kw)
+
+
 def late_records(records: DataFrame, delay_seconds: int = 300, *, ranges_per_shard: int = 64,
                  bounds_sample: float = 0.01, group_col: str = "shard_id", order_col: str = "seq_no",
                  time_col: str = "arrival_ts") -> DataFrame:

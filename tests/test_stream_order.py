@@ -132,3 +132,32 @@ def test_range_index_counts_bounds_below(spark):
     df = df.withColumn("c", F.filter("b", lambda x, i: i % 8 == 7))
     got = df.select((_range_index("v", "b", "c") == F.col("want")).alias("ok")).where("NOT ok").count()
     assert got == 0
+
+
+def test_double_reads_against_interval_scan(spark):
+    """Made-up commits with heavy overlaps and repeats; records with copies."""
+    from ratewatch.operators.offsets import double_read_records
+    rng = random.Random(12)
+    commits = []
+    for shard in ("s0", "s1", "s2"):
+        for b in range(15):
+            start = rng.randint(0, 600)
+            commits.append((b, shard, start, start + rng.randint(0, 80)))
+            if rng.random() < 0.3:
+                commits.append((b, shard, start, commits[-1][3]))   # the same range committed again
+    records = [(rng.randint(0, 700), rng.choice(["s0", "s1", "s1", "s2", "s3"])) for _ in range(2500)]
+    records += records[:300]                                        # redelivered copies
+    offs = spark.createDataFrame([(i, b, sh, st, en) for i, (b, sh, st, en) in enumerate(commits)],
+                                 "commit_id long, batch_id long, shard_id string, start_seq_no long, end_seq_no long")
+    recs = spark.createDataFrame(records, "seq_no long, shard_id string")
+    distinct_ranges = {(sh, st, en) for _, sh, st, en in commits}
+    want = {}
+    for sq, sh in set(records):
+        n = sum(1 for s, st, en in distinct_ranges if s == sh and st <= sq <= en)
+        if n >= 2:
+            want[(sh, sq)] = n
+    for ranges, sample in ((1, 1.0), (5, 1.0), (40, 0.5)):
+        got = {(r["shard_id"], r["seq_no"]): r["ranges"] for r in
+               double_read_records(recs, offs, ranges_per_group=ranges, bounds_sample=sample).collect()}
+        assert got == want
+    assert want

@@ -163,3 +163,9 @@ def flag_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each key's breaker tripped and reset."""
     from ratewatch.jobs.breaker import changelog
     return history.flag_transitions(changelog(spark, data_dir))
+
+
+def flag_time_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key and UTC day: windows and seconds over threshold, and trips."""
+    from ratewatch.jobs.breaker import changelog
+    return history.flag_time_in_state(changelog(spark, data_dir), WINDOW_MINUTES * 60)

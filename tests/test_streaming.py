@@ -154,6 +154,9 @@ def test_watermark_drops_late_records_after_it_moves(spark, scratch_dir):
         q = sb.start_device_stream(records, CONFIG, log_path=f"{root}/log", checkpoint=f"{root}/ck",
                                    watermark_delay="5 minutes", trigger={"availableNow": True})
         q.awaitTermination()
+    # Windows ending at or before the watermark (00:05) were dropped from the state:
+    # only (00:06, c) and (00:10, c) remain.
+    assert q.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
     log = spark.read.parquet(f"{root}/log").collect()
     seen = {(r["device_token"], r["window_begin"] - T0, r["accumulate"]) for r in log}
     assert ("a", 0, 3) in seen and ("a", 60, 1) in seen and ("c", 600, 1) in seen

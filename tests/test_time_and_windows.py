@@ -74,3 +74,14 @@ def test_iso_text_in_the_repeated_daylight_saving_hour(spark):
     df = spark.createDataFrame([(1793521800,), (1793525400,), (0,), (-1,)], "s long")
     got = [r[0] for r in df.select(iso_utc_from_seconds("s")).collect()]
     assert got == ["2026-11-01T08:30:00", "2026-11-01T09:30:00", "1970-01-01T00:00:00", "1969-12-31T23:59:59"]
+
+
+def test_window_length_must_be_a_positive_whole_number_of_minutes():
+    import pytest
+    from ratewatch.plans.breaker import BreakerConfig
+    for bad in (0, 0.5, -5, True):
+        with pytest.raises(ValueError):
+            BreakerConfig(window_minutes=bad)
+    with pytest.raises(ValueError):
+        BreakerConfig(device_threshold=-1)
+    assert BreakerConfig(window_minutes=5.0).window_minutes == 5.0

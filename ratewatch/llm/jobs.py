@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewatch.llm.bpe import encode_texts
+from ratewatch.llm.cap_filters import link_vectors
+from ratewatch.llm.chosen_path import link_documents
+from ratewatch.llm.fertility import assess_quality
+from ratewatch.llm.licenses import scan_licenses
+from ratewatch.llm.line_spread import remove_boilerplate
 from ratewatch.llm.packing import pack_best_fit, token_pieces
+from ratewatch.llm.pii import find_personal_data
 from ratewatch.llm.texts import stored, vocabulary
 from ratewatch.llm.token_counts import count_tokens
 from ratewatch.llm.token_store import read_token_store, write_token_store
@@ -50,3 +56,36 @@ def token_store_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "token-store")
     write_token_store(documents(spark, data_dir), vocabulary("byte_bpe_50k.json"), BYTE_END_ID, path)
     return read_token_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts, tokeniser measures and verdict of the quality rules per document."""
+    return assess_quality(spark, documents(spark, data_dir), vocabulary("piece_bpe_32k.model"))
+
+
+def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that ten or more sources share."""
+    return remove_boilerplate(documents(spark, data_dir)).select("doc_id", "text", "removed_lines")
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of the stored embeddings at a cosine of 0.9."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return link_vectors(spark, embeddings).select("vec_id", "n_links", "component_id", "kept")
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of the documents, on runs of five words at a similarity of 0.8."""
+    return link_documents(spark, documents(spark, data_dir)).select("doc_id", "n_links", "component_id", "kept")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices found in each document."""
+    return scan_licenses(spark, documents(spark, data_dir))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of each document: counts, a checksum of the patterns' spans, and all spans."""
+    found = find_personal_data(documents(spark, data_dir))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
+                        F.sha2(F.encode("base_spans", "UTF-8"), 256).alias("base_sha256"), "spans")

@@ -8,6 +8,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewatch.session import new_run_dir
 
@@ -24,7 +25,7 @@ def map_texts(documents: DataFrame, compute: Callable[[list[str]], dict[str, Seq
     passed as an empty one. When ``compute`` returns more or fewer rows than
     it got, it also returns ``row``: for each output row, its text's index.
     """
-    kept = documents.select(*(documents[c] for c in keep), documents["text"])
+    kept = documents.select(*(F.col(f"`{c}`") for c in dict.fromkeys([*keep, "text"])))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name in keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

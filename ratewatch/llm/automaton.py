@@ -18,7 +18,6 @@ left each, which answers "has this state this arc" in a few table lookups.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 from functools import lru_cache
 
 NEVER = 1 << 60
@@ -77,8 +76,7 @@ class MergeAutomaton:
             for letter in label:
                 node = node.setdefault(letter, {})
             node[""] = i
-        self._length = {i: len(label) for i, label in arcs.items()}
-        self._longest = max(self._length.values())
+        self.lengths = {i: len(label) for i, label in arcs.items()}
         self._memo: dict[tuple[int, int], bool] = {}
 
     @staticmethod
@@ -106,44 +104,12 @@ class MergeAutomaton:
 
     def spell(self, word: str) -> str:
         """A pre-split word in the automaton's alphabet."""
-        return "".join(map(self._letters.__getitem__, word.encode())) + self.end
+        return word.encode().decode("latin-1").translate(self._letters) + self.end
 
     def step(self, node: dict | None, letter: str) -> dict | None:
         """One letter further in the tree of labels; None is its root."""
         return (self._trie if node is None else node).get(letter)
 
-    def arcs_at(self, spelled: str, at: int) -> Iterator[int]:
-        """Tokens whose label starts at this place, the longest first."""
-        node, found = self._trie, []
-        for letter in spelled[at:at + self._longest]:
-            node = node.get(letter)
-            if node is None:
-                break
-            if "" in node:
-                found.append(node[""])
-        return reversed(found)
-
-    def encode(self, word: str) -> list[int]:
-        """The one accepted path that spells a pre-split, non-empty word.
-
-        Longer arcs are tried first. A state found to lead nowhere is not
-        entered again, so time stays linear in the word's length.
-        """
-        spelled = self.spell(word)
-        path, ends, left, dead = [], [0], [self.arcs_at(spelled, 0)], set()
-        while ends[-1] < len(spelled):
-            for token in left[-1]:
-                end = ends[-1] + self._length[token]
-                if (not path or self.follows(path[-1], token)) and (end, token) not in dead:
-                    path.append(token)
-                    ends.append(end)
-                    left.append(self.arcs_at(spelled, end))
-                    break
-            else:
-                left.pop()
-                dead.add((ends.pop(), path.pop()))
-        return path
-
 
 @lru_cache(maxsize=2)
 def load_automaton(path: str) -> MergeAutomaton:

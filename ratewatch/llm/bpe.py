@@ -12,9 +12,9 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from ratewatch.llm.automaton import load_automaton
 from ratewatch.llm.pieces import PieceEncoder
 from ratewatch.llm.texts import map_texts
+from ratewatch.llm.transducer import load_transducer
 
 # How the lower-case vocabularies with marked word ends split text; white space is dropped.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -34,7 +34,8 @@ def _normalise(text: str) -> str:
 
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> PieceEncoder:
-    automaton = load_automaton(path)
+    transducer = load_transducer(path)
+    automaton = transducer.automaton
     special = re.compile("(" + "|".join(map(re.escape, automaton.specials)) + ")") if automaton.specials else None
 
     def encode(texts: list[str]) -> Iterator[Encoded]:
@@ -45,7 +46,7 @@ def _encoder(path: str) -> PieceEncoder:
                     ids.append(automaton.specials[part])
                 else:
                     for word in WORDS.findall(_normalise(part)):
-                        ids += automaton.encode(word)
+                        ids += transducer.encode(word)
             yield Encoded(np.array(ids, "<u4").tobytes(), "".join(automaton.labels[i] + " " for i in ids))
 
     def join(parts: list[Encoded]) -> Encoded:

@@ -17,7 +17,7 @@ _CUT = re.compile(r"(?<=\S) | (?=\S)")
 _UNCUT = re.compile(r"\s (?:\s|\Z)")
 # Characters of text split at a time, and pieces kept per Python process.
 GROUP_CHARS = 2_000_000
-MOST_PIECES = 400_000
+MOST_PIECES = 500_000
 
 
 def safe_chunks(text: str, size: int = GROUP_CHARS) -> Iterator[str]:
@@ -49,23 +49,32 @@ class PieceEncoder:
                  specials: Sequence[str] = ()) -> None:
         self._encode, self._join = encode, join
         self._special = re.compile("|".join(map(re.escape, specials))) if specials else None
-        self._first: dict[str, Any] = {}
-        self._after_space: dict[str, Any] = {}
+        self._known: dict[str, Any] = {}
+        self._older: dict[str, Any] = {}
 
     def _learn(self, split: list[list[str]]) -> None:
-        first, rest = {p[0] for p in split}, set().union(*(p[1:] for p in split))
-        if len(self._first) + len(self._after_space) + len(first) > MOST_PIECES:
-            self._first.clear()
-            self._after_space.clear()
-        for known, new, space in ((self._first, first, ""), (self._after_space, rest, " ")):
-            new = [piece for piece in new if piece not in known]
-            known.update(zip(new, self._encode([space + piece for piece in new]), strict=True))
+        """Make sure that the values of all these pieces are known.
+
+        When the table is full it becomes the older one, from which pieces
+        still in use are carried over, so rare ones drop out.
+        """
+        wanted = set().union(*split)
+        if len(self._known) + len(wanted) > MOST_PIECES:
+            self._known, self._older = {}, self._known
+        new = []
+        for piece in wanted - self._known.keys():
+            if piece in self._older:
+                self._known[piece] = self._older[piece]
+            else:
+                new.append(piece)
+        self._known.update(zip(new, self._encode([" " + piece for piece in new]), strict=True))
 
     def _group(self, chunks: list[str]) -> Iterator[Any]:
         split = [pieces(chunk) for chunk in chunks]
+        firsts = self._encode([own.pop(0) for own in split])
         self._learn(split)
-        for first, *rest in split:
-            yield self._join([self._first[first], *map(self._after_space.__getitem__, rest)])
+        for first, rest in zip(firsts, split, strict=True):
+            yield self._join([first, *map(self._known.__getitem__, rest)])
 
     def __call__(self, texts: Iterable[str | None]) -> list[Any]:
         """One value per text, in order; null counts as empty."""

@@ -79,7 +79,7 @@ def scan(maps: list[StateMap], count: Callable[[str], int]) -> list[StateMap]:
 @lru_cache(maxsize=2)
 def _counter(path: str) -> PieceEncoder:
     transducer = load_transducer(path)
-    specials = list(transducer.specials)
+    specials = list(transducer.automaton.specials)
     between = re.compile("|".join(map(re.escape, specials))) if specials else None
 
     def count(text: str) -> int:

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
-
 from ratewatch.llm.pieces import PieceEncoder
 
 
 @lru_cache(maxsize=2)
 def library_encoder(path: str) -> PieceEncoder:
-    """Ids of texts as little-endian unsigned 32-bit integers, without added special tokens."""
+    """Ids of texts as unsigned 32-bit integers (little-endian, as Spark's machines are), without added tokens."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
@@ -23,6 +22,7 @@ def library_encoder(path: str) -> PieceEncoder:
     def encode(texts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(texts), 10_000):
             for e in tokenizer.encode_batch_fast(texts[start:start + 10_000], add_special_tokens=False):
-                yield np.array(e.ids, "<u4").tobytes()
+                yield array("I", e.ids).tobytes()
 
-    return PieceEncoder(encode, b"".join, [t.content for t in tokenizer.get_added_tokens_decoder().values()])
+    specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    return PieceEncoder(encode, b"".join, specials, most_pieces=1_000_000)

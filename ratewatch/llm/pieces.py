@@ -46,8 +46,8 @@ class PieceEncoder:
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[Any]], join: Callable[[Iterable[Any]], Any],
-                 specials: Sequence[str] = ()) -> None:
-        self._encode, self._join = encode, join
+                 specials: Sequence[str] = (), most_pieces: int = MOST_PIECES) -> None:
+        self._encode, self._join, self._most = encode, join, most_pieces
         self._special = re.compile("|".join(map(re.escape, specials))) if specials else None
         self._known: dict[str, Any] = {}
         self._older: dict[str, Any] = {}
@@ -59,7 +59,7 @@ class PieceEncoder:
         still in use are carried over, so rare ones drop out.
         """
         wanted = set().union(*split)
-        if len(self._known) + len(wanted) > MOST_PIECES:
+        if len(self._known) + len(wanted) > self._most:
             self._known, self._older = {}, self._known
         new = []
         for piece in wanted - self._known.keys():

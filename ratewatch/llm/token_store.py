@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewatch.llm.library import library_encoder
+from ratewatch.operators.joins import join_small
 
 BITS = 8
 WORD = 64
@@ -135,11 +136,12 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                           for c, b, r in zip(row["chunks"], row["bitmaps"], row["ranks"], strict=True)]
                 lengths = np.array(row["lengths"], np.int64)
                 ends = np.cumsum(lengths)
+                ids = read_ids(levels, np.arange(lengths.sum())).astype("<u4")
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(row["doc_ids"], pa.int64()),
                     "start": pa.array(row["_start"] + ends - lengths), "n_tokens": pa.array(lengths),
-                    "ids": pa.array([read_ids(levels, np.arange(end - n, end)).astype("<u4").tobytes()
-                                     for n, end in zip(lengths, ends, strict=True)], pa.binary())})
+                    "ids": pa.array([ids[end - n:end].tobytes() for n, end in zip(lengths, ends, strict=True)],
+                                    pa.binary())})
 
-    return stored.join(segments, ["part", "segment"]).drop("part", "segment", "tokens") \
+    return join_small(stored, segments, ["part", "segment"], "inner").drop("part", "segment", "tokens") \
         .mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")

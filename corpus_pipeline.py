@@ -24,7 +24,7 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that many sources share."""
-    return remove_boilerplate(docs).select(*docs.columns)
+    return remove_boilerplate(docs, count_column=None)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

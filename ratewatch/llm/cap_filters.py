@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from ratewatch.llm.buckets import link_items, merge_equal_buckets
 from ratewatch.llm.texts import stored
 
-PARTS = 3
+PARTS = 2
 # Filters a vector is in on average, and vectors a filter should hold on average.
-FILTERS_PER_VECTOR = 24
+FILTERS_PER_VECTOR = 48
 VECTORS_PER_FILTER = 100
 
 

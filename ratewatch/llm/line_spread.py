@@ -37,8 +37,8 @@ def boilerplate_lines(documents: DataFrame, sites: int = SITES) -> DataFrame:
     return spread.where(sure).select("key").unionByName(exact.select("key"))
 
 
-def remove_boilerplate(documents: DataFrame, sites: int = SITES) -> DataFrame:
-    """The documents without their boilerplate lines; adds ``removed_lines``.
+def remove_boilerplate(documents: DataFrame, sites: int = SITES, count_column: str | None = "removed_lines") -> DataFrame:
+    """The documents without their boilerplate lines, and how many lines that were.
 
     All other lines stay as they are, in order, and so do texts without such
     lines. Null texts stay null. A ``n_chars`` column is brought up to date.
@@ -55,4 +55,5 @@ def remove_boilerplate(documents: DataFrame, sites: int = SITES) -> DataFrame:
     if "n_chars" in documents.columns:
         out["n_chars"] = F.length(text).cast(documents.schema["n_chars"].dataType)
     removed = F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).cast("long")
-    return changed.select(*(out.get(c, F.col(c)).alias(c) for c in documents.columns), removed.alias("removed_lines"))
+    counted = [removed.alias(count_column)] if count_column else []
+    return changed.select(*(out.get(c, F.col(c)).alias(c) for c in documents.columns), *counted)

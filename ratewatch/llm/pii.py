@@ -124,7 +124,7 @@ def training_windows(contexts: list[str], windows: int = TRAINING_WINDOWS, seed:
             start = rng.randrange(max(1, len(context) - 10))
             part = context[start:start + rng.randint(0, 50)] + rng.choice([" ", " ", ": ", "\n"])
             text, own = text + part, own + [0] * len(part)
-            for _ in range(rng.choice([0, 1, 1, 2])):
+            for _ in range(rng.choice([0, 1, 2, 2])):
                 k = rng.randrange(len(KINDS))
                 span = example(KINDS[k], rng)
                 after = rng.choice([" ", " ", ", ", ". ", "\n", "###"])
@@ -201,9 +201,14 @@ def _runs(tags: np.ndarray) -> Iterator[Span]:
 def _checked(text: str, kind: str, start: int, end: int) -> Span | None:
     """A tagged span with its exact bounds, or None if it can't be of its kind.
 
-    The tagger says where to look; the bounds come from the form of the kind,
-    up to a few characters around.
+    The tagger says where to look, out to the ends of the letters and digits
+    there; the bounds come from the form of the kind.
     """
+    least, most = start - WINDOW, end + WINDOW
+    while start > max(least, 0) and text[start - 1].isalnum():
+        start -= 1
+    while end < min(most, len(text)) and text[end].isalnum():
+        end += 1
     if kind == "card":
         forms, valid = _CARD, _is_card
     elif kind == "phone":

@@ -45,9 +45,18 @@ def record_data(payload: Column | str = "payload") -> Column:
     return parse_payload(payload).getField("data")
 
 
+def parse_whole(payload: Column | str = "payload") -> Column:
+    """The payload parsed for reading both fields; null when it is not one JSON object.
+
+    Read as a whole struct, text cut inside ``data`` would keep the token that
+    stands before the cut.
+    """
+    return F.when(is_json_object(payload), parse_payload(payload))
+
+
 def with_parsed(df, payload: str = "payload", name: str = "_parsed"):
     """``df`` with the parsed payload as one struct column ``name`` (one parse per row)."""
-    return df.withColumn(name, parse_payload(payload))
+    return df.withColumn(name, parse_whole(payload))
 
 
 def data_count(data: Column | str = "data") -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratewatch.functions.notify import notification_payload as payload_json
 from ratewatch.functions.records import data_count as data_count_expr
-from ratewatch.functions.records import parse_payload
+from ratewatch.functions.records import parse_whole
 from ratewatch.functions.timefn import epoch_seconds as epoch_seconds_expr
 from ratewatch.functions.timefn import window_struct
 from ratewatch.operators import flags, history, reports, windows
@@ -33,7 +33,7 @@ def _tokens(spark, data_dir):
 def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery with its payload parsed against the fixed two-field schema
     (a null struct where both fields are null)."""
-    parsed = _records(spark, data_dir).select("seq_no", "arrival_ts", parse_payload("payload").alias("p"))
+    parsed = _records(spark, data_dir).select("seq_no", "arrival_ts", parse_whole("payload").alias("p"))
     both_null = F.col("p.device_token").isNull() & F.col("p.data").isNull()
     return parsed.select("seq_no", "arrival_ts", F.when(both_null, F.lit(None)).otherwise(F.col("p")).alias("parsed"))
 

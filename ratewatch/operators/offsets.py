@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewatch.operators.joins import join_small
+
 
 def committed_positions(offsets: DataFrame) -> DataFrame:
     """Per shard the last committed sequence number (repeated commits change nothing)."""
@@ -17,12 +19,12 @@ def resume_positions(records: DataFrame, offsets: DataFrame) -> DataFrame:
     A record is pending when its sequence number is above the shard's last
     committed one, or the shard has no commit. Committed input is never read
     again; everything after it is. The per-shard positions are one row per
-    shard and are joined to the records (broadcast when small, as measured by
-    adaptive execution). Columns: shard_id, resume_after_seq_no,
+    shard and are joined to the records without shuffling these, once their
+    number is checked. Columns: shard_id, resume_after_seq_no,
     pending_records, first_pending_arrival.
     """
     pos = committed_positions(offsets)
-    joined = records.select("shard_id", "seq_no", "arrival_ts").join(pos, "shard_id", "left")
+    joined = join_small(records.select("shard_id", "seq_no", "arrival_ts"), pos, "shard_id")
     pending = F.col("resume_after_seq_no").isNull() | (F.col("seq_no") > F.col("resume_after_seq_no"))
     return joined.groupBy("shard_id").agg(
         F.max("resume_after_seq_no").alias("resume_after_seq_no"),
@@ -33,7 +35,7 @@ def resume_positions(records: DataFrame, offsets: DataFrame) -> DataFrame:
 def pending_records(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """The records a restarted stream still has to read (not yet committed)."""
     pos = committed_positions(offsets)
-    joined = records.join(pos, "shard_id", "left")
+    joined = join_small(records, pos, "shard_id")
     keep = F.col("resume_after_seq_no").isNull() | (F.col("seq_no") > F.col("resume_after_seq_no"))
     return joined.where(keep).drop("resume_after_seq_no")
 
@@ -64,7 +66,7 @@ def committed_coverage(records: DataFrame, offsets: DataFrame, **ranges) -> Data
     covered = ordered.where(F.col("_kind") == 1).select(
         "shard_id", "_pos", F.coalesce(F.col("_reach") >= F.col("_pos"), F.lit(False)).alias("_covered"))
     pos = committed_positions(offsets)
-    with_pos = covered.join(pos, "shard_id", "left")
+    with_pos = join_small(covered, pos, "shard_id")
     pending = F.col("resume_after_seq_no").isNull() | (F.col("_pos") > F.col("resume_after_seq_no"))
     return with_pos.groupBy("shard_id").agg(
         F.max("resume_after_seq_no").alias("resume_after_seq_no"),

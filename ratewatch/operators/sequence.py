@@ -9,12 +9,17 @@ summaries.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.operators.joins import join_small
+from ratewatch.session import new_run_dir
 
 MICROS = 1_000_000
+# Rows of a group that one task orders.
+ROWS_PER_RANGE = 2_000_000
 
 
 def _range_index(value: str, bounds: str, coarse: str):
@@ -30,21 +35,23 @@ def _range_index(value: str, bounds: str, coarse: str):
 
 
 def running_before(df: DataFrame, group_col: str, order_cols: list[str], value_col: str | list[str], *,
-                   how: str = "max", ranges_per_group: int = 64, bounds_sample: float = 0.01,
+                   how: str = "max", ranges_per_group: int | None = None, bounds_sample: float = 0.01,
+                   rows_per_range: int = ROWS_PER_RANGE,
                    out_col: str | list[str] = "_before") -> DataFrame:
     """Per row, an aggregate (``how``: "max" or "sum") of ``value_col`` over the
     rows before it in its group, ordered by ``order_cols``. Several value
     columns (with as many output columns) are computed in the same pass. A
     running maximum is null for a group's first row; a running sum is 0.
 
-    Groups are cut into ``ranges_per_group`` ranges of the first order column
-    at approximate quantiles of a ``bounds_sample`` fraction of the rows (the
-    bounds only balance the work; any bounds give the same result, and a group
-    missing from the sample is one range). Within a range a window gives the
-    running aggregate; a small table with one row per range carries the
-    aggregate of all earlier ranges. Rows with an equal first order column
-    share a range, so ties keep their order. Adds the output columns and
-    ``_range`` (the range index) to ``df``.
+    Groups of more than ``rows_per_range`` rows are cut into ranges of about
+    that size along the first order column, at approximate quantiles of a
+    ``bounds_sample`` fraction of the rows; ``ranges_per_group`` sets a number
+    of ranges for every group instead. The bounds only balance the work, but
+    must be the same wherever they are used, so they are stored once. Within a
+    range a window gives the running aggregate; a small table with one row per
+    range carries the aggregate of all earlier ranges. Rows with an equal first
+    order column share a range, so ties keep their order. Adds the output
+    columns and ``_range`` (the range index) to ``df``.
     """
     if how not in ("max", "sum"):
         raise ValueError("how must be 'max' or 'sum'")
@@ -52,28 +59,28 @@ def running_before(df: DataFrame, group_col: str, order_cols: list[str], value_c
     values = [value_col] if isinstance(value_col, str) else list(value_col)
     outs = [out_col] if isinstance(out_col, str) else list(out_col)
     lead = order_cols[0]
-    probs = [i / ranges_per_group for i in range(1, ranges_per_group)]
     sample = df if bounds_sample >= 1 else df.sample(False, bounds_sample, seed=17)
+    if ranges_per_group is None:
+        large = df.groupBy(group_col).count().where(F.col("count") > rows_per_range)
+        largest = large.agg(F.max("count")).first()[0] or 0
+        ranges_per_group = max(1, math.ceil(largest / rows_per_range))
+        sample = join_small(sample, large.select(group_col), group_col, "left_semi") if largest else sample.limit(0)
+    probs = [i / ranges_per_group for i in range(1, ranges_per_group)] or [0.5]
     bounds = sample.groupBy(group_col).agg(
         F.array_sort(F.array_distinct(F.percentile_approx(lead, probs, 10000))).alias("_bounds"))
+    path = new_run_dir(df.sparkSession, "range-bounds")
+    bounds.write.parquet(path)
+    bounds = df.sparkSession.read.schema(bounds.schema).parquet(path)
     # Every 8th bound (the 8th, 16th, ...), for the two-step lookup.
     bounds = bounds.withColumn("_coarse", F.filter("_bounds", lambda b, i: i % 8 == 7))
-    ranged = df.join(bounds, group_col, "left").withColumn(
+    ranged = join_small(df, bounds, group_col).withColumn(
         "_range", F.coalesce(_range_index(lead, "_bounds", "_coarse"), F.lit(0))).drop("_bounds", "_coarse")
 
     earlier = (Window.partitionBy(group_col, "_range").orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.select("*", *[agg(v).over(earlier).alias(f"_local{i}") for i, v in enumerate(values)])
 
-    # Per-range aggregates come from the windowed rows, which are already
-    # partitioned by (group, range): no second scan and no new shuffle.
-    if how == "max":
-        per_range = [F.max(F.greatest(F.col(f"_local{i}"), F.col(v))).alias(f"_r{i}") for i, v in enumerate(values)]
-    else:
-        last = F.struct(*order_cols)
-        per_range = [F.max_by(F.coalesce(F.col(f"_local{i}"), F.lit(0)) + F.coalesce(F.col(v), F.lit(0)), last)
-                     .alias(f"_r{i}") for i, v in enumerate(values)]
-    range_agg = local.groupBy(group_col, "_range").agg(*per_range)
+    range_agg = ranged.groupBy(group_col, "_range").agg(*(agg(v).alias(f"_r{i}") for i, v in enumerate(values)))
     before = Window.partitionBy(group_col).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carry = range_agg.select(group_col, "_range",
                              *[agg(f"_r{i}").over(before).alias(f"_carry{i}") for i in range(len(values))])
@@ -95,7 +102,7 @@ def running_max_before(df: DataFrame, group_col: str, order_cols: list[str], val
     return running_before(df, group_col, order_cols, value_col, how="max", **kw)
 
 
-def late_records(records: DataFrame, delay_seconds: int = 300, *, ranges_per_shard: int = 64,
+def late_records(records: DataFrame, delay_seconds: int = 300, *, ranges_per_shard: int | None = None,
                  bounds_sample: float = 0.01, group_col: str = "shard_id", order_col: str = "seq_no",
                  time_col: str = "arrival_ts") -> DataFrame:
     """Records stamped more than ``delay_seconds`` behind what their shard had

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewatch.functions.records import device_token, parse_payload, token_key
+from ratewatch.functions.records import device_token, parse_whole, token_key
 from ratewatch.functions.timefn import check_window_minutes, epoch_seconds, window_begin, window_struct
 
 TIME = "time"
@@ -33,7 +33,7 @@ def timed_tokens(records: DataFrame, *, time_col: str = "arrival_ts",
 def timed_records(records: DataFrame, *, time_col: str = "arrival_ts",
                   payload_col: str = "payload", keep: Sequence[str] = ()) -> DataFrame:
     """``(time, device_token, data)`` of raw records, each payload parsed once."""
-    parsed = records.select(*keep, F.col(time_col).alias(TIME), parse_payload(payload_col).alias("_p"))
+    parsed = records.select(*keep, F.col(time_col).alias(TIME), parse_whole(payload_col).alias("_p"))
     return parsed.select(*keep, TIME, F.col("_p.device_token").alias(TOKEN), F.col("_p.data").alias("data"))
 
 

@@ -6,7 +6,14 @@ import json
 
 from pyspark.sql import functions as F
 
-from ratewatch.functions.records import data_count, device_token, is_json_object, parse_payload, record_data
+from ratewatch.functions.records import (
+    data_count,
+    device_token,
+    is_json_object,
+    parse_payload,
+    record_data,
+    with_parsed,
+)
 from ratewatch.operators.quality import quarantine_reason
 from ratewatch.operators.windows import global_window_counts, timed_tokens
 
@@ -113,3 +120,11 @@ def test_parsing_matches_python_json_on_odd_table(spark, odd_dir):
                     assert got == want
         checked += 1
     assert checked > 1000
+
+
+def test_text_cut_anywhere_has_no_token_and_no_data(spark):
+    """Both fields read together: a truncated object keeps neither (payload made up for the test)."""
+    whole = '{"device_token":"abc","data":["x",{"k":[1,2]},"y"],"fw":{"v":"1"}}'
+    df = spark.createDataFrame([(whole[:i],) for i in range(len(whole))], "payload string")
+    rows = with_parsed(df).select("_parsed.device_token", "_parsed.data").collect()
+    assert all(r.device_token is None and r.data is None for r in rows)

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import random
 
-from ratewatch.operators.sequence import late_records, retry_pairs
+from ratewatch.operators.sequence import late_records, retry_pairs, running_before
 
 RECORDS = "seq_no long, shard_id string, partition_key string, arrival_ts timestamp, payload string"
 T0 = 1_780_272_000
@@ -161,3 +161,24 @@ def test_double_reads_against_interval_scan(spark):
                double_read_records(recs, offs, ranges_per_group=ranges, bounds_sample=sample).collect()}
         assert got == want
     assert want
+
+
+def test_large_groups_are_ordered_by_range(spark):
+    """Without static broadcasts, rows are dealt to the windows by group and range, not by group alone."""
+    df = spark.range(5000).selectExpr("id % 2 AS g", "id AS at", "(id * 7919) % 5000 AS v")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = running_before(df, "g", ["at"], "v", rows_per_range=300, bounds_sample=1.0)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        window = plan[plan.index("Window"):]
+        exchange = window[window.index("Exchange"):].splitlines()[0]
+        assert "_range" in exchange
+        rows = sorted(out.collect(), key=lambda r: (r.g, r["at"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert len({(r.g, r._range) for r in rows}) >= 16
+    largest: dict = {}
+    for r in rows:
+        assert r._before == largest.get(r.g)
+        largest[r.g] = max(r.v, largest.get(r.g, -1))

@@ -17,6 +17,7 @@ left each, which answers "has this state this arc" in a few table lookups.
 
 from __future__ import annotations
 
+import gc
 import json
 from functools import lru_cache
 
@@ -114,4 +115,6 @@ class MergeAutomaton:
 @lru_cache(maxsize=2)
 def load_automaton(path: str) -> MergeAutomaton:
     """Compile a vocabulary once per Python process."""
-    return MergeAutomaton(path)
+    automaton = MergeAutomaton(path)
+    gc.freeze()  # its millions of small objects stay, so the collector needn't visit them
+    return automaton

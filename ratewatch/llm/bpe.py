@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
-import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
@@ -18,6 +18,8 @@ from ratewatch.llm.transducer import load_transducer
 
 # How the lower-case vocabularies with marked word ends split text; white space is dropped.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+# Words whose tokens are kept per Python process.
+MOST_WORDS = 300_000
 
 
 class Encoded(NamedTuple):
@@ -28,6 +30,8 @@ class Encoded(NamedTuple):
 
 
 def _normalise(text: str) -> str:
+    if text.isascii():
+        return text.lower()
     # Letter by letter: lower() on a whole word would write a last sigma differently.
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
@@ -38,19 +42,25 @@ def _encoder(path: str) -> PieceEncoder:
     automaton = transducer.automaton
     special = re.compile("(" + "|".join(map(re.escape, automaton.specials)) + ")") if automaton.specials else None
 
+    def join(parts: list[Encoded]) -> Encoded:
+        return Encoded(b"".join([ids for ids, _ in parts]), "".join([labels for _, labels in parts]))
+
+    def encoded(ids: list[int]) -> Encoded:
+        return Encoded(array("I", ids).tobytes(), "".join([automaton.labels[i] + " " for i in ids]))
+
+    @lru_cache(maxsize=MOST_WORDS)
+    def encode_word(word: str) -> Encoded:
+        return encoded(transducer.encode(word))
+
     def encode(texts: list[str]) -> Iterator[Encoded]:
         for text in texts:
-            ids: list[int] = []
+            parts: list[Encoded] = []
             for part in special.split(text) if special else [text]:
                 if part in automaton.specials:
-                    ids.append(automaton.specials[part])
+                    parts.append(encoded([automaton.specials[part]]))
                 else:
-                    for word in WORDS.findall(_normalise(part)):
-                        ids += transducer.encode(word)
-            yield Encoded(np.array(ids, "<u4").tobytes(), "".join(automaton.labels[i] + " " for i in ids))
-
-    def join(parts: list[Encoded]) -> Encoded:
-        return Encoded(b"".join([p.ids for p in parts]), "".join([p.labels for p in parts]))
+                    parts += map(encode_word, WORDS.findall(_normalise(part)))
+            yield parts[0] if len(parts) == 1 else join(parts)
 
     return PieceEncoder(encode, join, list(automaton.specials))
 

@@ -21,6 +21,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_S
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 _SPACE = re.compile(r"(?<=\S) (?=\S)")
 CHUNK_CHARS = 1 << 16
+# Words whose counts are kept per Python process.
+MOST_WORDS = 300_000
 
 
 class StateMap(NamedTuple):
@@ -82,9 +84,11 @@ def _counter(path: str) -> PieceEncoder:
     specials = list(transducer.automaton.specials)
     between = re.compile("|".join(map(re.escape, specials))) if specials else None
 
+    count_word = lru_cache(maxsize=MOST_WORDS)(transducer.count)
+
     def count(text: str) -> int:
         parts = between.split(text) if between else [text]
-        return len(parts) - 1 + sum(transducer.count(word) for part in parts for word in WORDS.findall(part))
+        return len(parts) - 1 + sum(sum(map(count_word, WORDS.findall(part))) for part in parts)
 
     return PieceEncoder(lambda texts: map(count, texts), sum, specials)
 

@@ -69,17 +69,18 @@ def breaker_state_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Payloads are parsed before the copies are collapsed, so the shuffle that
     collapses them carries the arrival time and token, not the payload text.
+    Copies agree in both, so whole narrow rows are compared, by hash.
     """
     tokens = timed_tokens(read_table(spark, data_dir, "device_records"), keep=["shard_id", "seq_no"])
-    distinct = tokens.dropDuplicates(["shard_id", "seq_no"]).drop("shard_id", "seq_no")
+    distinct = tokens.distinct().drop("shard_id", "seq_no")
     return latest_state(breaker_changelog(distinct, DEFAULT))
 
 
 def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notification per state row of every window, written as the outbox table.
 
-    The outbox is keyed by (id, window_begin) and rewritten whole by a rerun,
-    so a replay never adds a second message for a key and window.
+    Messages are keyed by (id, window_begin), one for each. Every run writes a
+    new outbox; ``state_store.write_notifications`` keeps one across runs.
     """
     from ratewatch.operators.notify import outbox_rows
     out = new_run_dir(spark, "notification_outbox")

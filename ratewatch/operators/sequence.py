@@ -187,7 +187,11 @@ def retry_pairs(records: DataFrame, max_gap_seconds: int = 30, *, bucket_seconds
                        F.floor(gap / F.lit(1000)).cast("bigint").alias("gap_ms"))
 
 
-def drop_late(records: DataFrame, delay_seconds: int = 300, **kw) -> DataFrame:
-    """The records without the late ones (all copies of a late record removed)."""
+def drop_late(records: DataFrame, delay_seconds: int = 300, *, rows: DataFrame | None = None, **kw) -> DataFrame:
+    """The records without the late ones (all copies of a late record removed).
+
+    ``rows`` are what to keep of the records, with ``shard_id`` and ``seq_no``:
+    pass narrow ones, since the join may shuffle them.
+    """
     late = late_records(records, delay_seconds, **kw).select("shard_id", "seq_no")
-    return records.join(late, ["shard_id", "seq_no"], "left_anti")
+    return (records if rows is None else rows).join(late, ["shard_id", "seq_no"], "left_anti")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/ratewatch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that code outside Spark opens the same file system.
+
+    A path without one lies on the cluster's default file system.
+    """
+    if urlsplit(path).scheme:
+        return path
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    default = hadoop.FileSystem.getDefaultUri(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop.Path(path).makeQualified(default, hadoop.Path("/")).toString()
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Path of one Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{table}.parquet")

@@ -7,7 +7,13 @@ not a recomputation of everything upstream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from ratewatch.operators.joins import join_small
 
 
 def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = None,
@@ -38,6 +44,23 @@ def overwrite_partition(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
+def append_run(df: DataFrame, path: str, partition_col: str = "batch_id") -> None:
+    """Add the rows to a table that many runs write to, under the time of this run.
+
+    Nothing stored is changed or removed; ``read_latest_runs`` shows each
+    batch as the last run that held it wrote it.
+    """
+    (df.withColumn("run", F.lit(time.time_ns())).write.mode("append")
+     .partitionBy("run", partition_col).parquet(path))
+
+
+def read_latest_runs(spark: SparkSession, path: str, like: DataFrame, partition_col: str = "batch_id") -> DataFrame:
+    """Rows written by ``append_run``, with the columns of ``like``: each batch from its latest run only."""
+    stored = spark.read.schema(StructType([*like.schema, StructField("run", LongType())])).parquet(path)
+    latest = stored.groupBy(partition_col).agg(F.max("run").alias("run"))
+    return join_small(stored, latest, [partition_col, "run"], "left_semi").select(*like.columns)
+
+
 def by_batch_ranges(df: DataFrame, batch_col: str = "batch_id", key_col: str = "id") -> DataFrame:
     """Range-partition rows by (batch, key) before a write partitioned by batch.
 

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from ratewatch.jobs.state_store import write_notifications, write_state
 from ratewatch.sources.sinks import by_batch_ranges, overwrite_partition, write_and_read
+from ratewatch.sources.tables import read_table
 
 
 def test_write_and_read_keeps_rows_and_column_order(spark, scratch_dir):
@@ -23,3 +27,19 @@ def test_range_step_keeps_about_one_file_per_batch(spark, scratch_dir):
     files = [f for _, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")]
     assert len(files) <= 40 + 8
     assert spark.read.parquet(path).count() == 4000
+
+
+def test_a_replayed_batch_replaces_its_rows_and_messages_in_a_lasting_table(spark, small_dir, scratch_dir):
+    first = read_table(spark, small_dir, "state_writes")
+    batch = first.agg(F.max("batch_id")).first()[0]
+    replay = first.where(F.col("batch_id") == batch).withColumn("accumulate", F.lit(7).cast("long")).limit(1)
+    replay.write.parquet(f"{scratch_dir}/replay/state_writes.parquet")
+    for job, key in ((write_state, ["write_id"]), (write_notifications, ["batch_id", "id", "window_begin"])):
+        target = f"{scratch_dir}/{job.__name__}"
+        before = job(spark, small_dir, target)
+        others = before.where(F.col("batch_id") != batch).count()
+        after = job(spark, f"{scratch_dir}/replay", target)
+        assert after.columns == before.columns
+        assert after.where(F.col("batch_id") != batch).count() == others
+        assert after.where(F.col("batch_id") == batch).count() == 1
+        assert after.count() == after.select(*key).distinct().count()

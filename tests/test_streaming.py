@@ -181,13 +181,22 @@ def test_stream_jobs_read_a_table_stored_as_a_folder(spark, scratch_dir, small_d
 def test_compacted_changelog_is_the_state_view(spark, scratch_dir):
     folder, root = f"{scratch_dir}/in", f"{scratch_dir}/run"
     os.makedirs(folder)
+    log, snapshots = f"{root}/changelog", f"{root}/snapshots"
+    assert sb.compact_changelog(spark, log, snapshots).count() == 0
     for n, rows in enumerate(BATCHES):
         _add_file(folder, n, rows)
         _run(spark, folder, root)
-    snap = sb.compact_changelog(spark, f"{root}/changelog", f"{root}/snapshot")
-    assert {tuple(r) for r in snap.collect()} == FINAL
+        if n in (1, 3):
+            whole = {tuple(r) for r in sb.state_view(spark, log).collect()}
+            assert {tuple(r) for r in sb.compact_changelog(spark, log, snapshots).collect()} == whole
+    assert {tuple(r) for r in sb.state_view(spark, log, snapshots).collect()} == FINAL
     # The changelog is left as it was: every batch's rows are still there.
-    assert sb.read_changelog(spark, f"{root}/changelog").count() == sum(len(e) for e in EMITTED)
+    batches = sb.read_changelog(spark, log)
+    assert batches.count() == sum(len(e) for e in EMITTED)
+    # The view needs the newest batch and the newest snapshot alone.
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    overwrite_partition(batches.where(F.col("batch_id") == newest), f"{root}/archived", "batch_id")
+    assert {tuple(r) for r in sb.state_view(spark, f"{root}/archived", snapshots).collect()} == FINAL
 
 
 def test_odd_records_over_many_micro_batches_equal_the_batch_job(spark, scratch_dir, odd_dir):

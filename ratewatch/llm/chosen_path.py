@@ -5,17 +5,20 @@ join a set picks a few of its shingles by a shared hash, so similar sets pick
 some in common, and documents that picked the same shingle meet in a bucket.
 Small buckets are compared pair by pair. A large one, such as that of a widely
 quoted line, is split again by a second picked shingle and then a third, which
-parts documents with nothing else in common. Runs repeat until the chance of
-missing a pair is below a target.
+parts documents with nothing else in common. Each bucket picks anew, so what one
+run misses another finds, and documents that pick nothing stay together. Runs
+repeat until the chance of missing a pair is below a target.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from ratewatch.llm.buckets import link_items, merge_equal_buckets
 from ratewatch.llm.cap_filters import grouped_rows
 from ratewatch.llm.texts import map_texts, stored
+from ratewatch.operators.joins import join_small
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -42,7 +46,8 @@ def runs_for(recall: float, similarity: float) -> int:
 
     Both of a pair pick each shared shingle with probability ``PICKS`` over the
     larger set's size, and at least ``similarity`` of that set is shared.
-    Each split keeps such a pair together with the chance below.
+    Each split keeps such a pair together with at least the chance below,
+    independently for each bucket the pair shares.
     """
     survives = (1 - math.exp(-SPLIT_PICKS * similarity)) ** SPLITS
     return math.ceil(-math.log(1 - recall) / (PICKS * similarity * survives))
@@ -84,10 +89,33 @@ def shingles(text: str, words: int = WORDS) -> np.ndarray:
 
 def picked(values: np.ndarray, salt: int, picks: float) -> np.ndarray:
     """The shingles whose salted hash is low enough to pick ``picks`` of a set on average."""
-    hashes = _mix(values.astype(np.uint64) + np.uint64(salt << 33))
+    hashes = _mix(values.astype(np.uint64) + np.uint64(salt))
     return hashes[hashes < np.uint64(min(2**64 - 1, int(picks / len(values) * 2**64)))].astype(np.int64)
 
 
+def split_path(values: np.ndarray, path: int) -> np.ndarray:
+    """The paths by which a set goes on from a large bucket.
+
+    The bucket's own path salts the picks. Sets without a pick share one path.
+    """
+    salt = int(_mix(np.array([path % 2**64], np.uint64))[0])
+    further = picked(values, salt, SPLIT_PICKS)
+    return further if len(further) else _mix(np.array([salt ^ 1], np.uint64)).astype(np.int64)
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        items, paths = [], []
+        for row in batch.to_pylist():
+            own = np.frombuffer(row["shingles"], "<u4")
+            for path in row["paths"]:
+                paths.append(split_path(own, path))
+                items.append(np.full(len(paths[-1]), row["item"], np.int64))
+        if items:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(items)), pa.array(np.concatenate(paths))],
+                                             names=["item", "path"])
+
+
 def _jaccard(payloads: list[bytes], least: float) -> np.ndarray:
     sets = [np.frombuffer(p, "<u4") for p in payloads]
     sizes = np.array([len(s) for s in sets])
@@ -127,45 +155,38 @@ def link_documents(spark: SparkSession, documents: DataFrame, similarity: float
             own = shingles(text)
             made["shingles"].append(own.astype("<u4").tobytes())
             made["key"].append(hashlib.md5(made["shingles"][-1]).digest() if len(own) else None)
-            first = [picked(own, run, PICKS) + run for run in range(runs)] if len(own) else []
-            made["step0"].append(np.concatenate(first).astype("<i8").tobytes() if first else b"")
-            for split in range(1, SPLITS + 1):
-                made[f"step{split}"].append(picked(own, 1000 + split, SPLIT_PICKS).astype("<i8").tobytes()
-                                            if len(own) else b"")
+            first = [picked(own, run << 33, PICKS) + run for run in range(runs)] if len(own) else []
+            made["picks"].append(np.concatenate(first).astype("<i8").tobytes() if first else b"")
         return made
 
-    columns = dict.fromkeys(("key", "shingles", *(f"step{k}" for k in range(SPLITS + 1))), "binary")
+    columns = dict.fromkeys(("key", "shingles", "picks"), "binary")
     rows = stored(spark, map_texts(documents.select("doc_id", "text", (F.col(row) if row else F.monotonically_increasing_id()).alias("row")),
                                    compute, columns, keep=("doc_id", "row")), "shingles")
     classes = rows.where(F.col("key").isNotNull()).groupBy("key").agg(
         F.min("row").alias("item"), F.count(F.lit(1)).alias("weight"))
-    firsts = stored(spark, rows.select("row", *(f"step{k}" for k in range(SPLITS + 1))).join(
+    firsts = stored(spark, rows.select("row", "picks").join(
         classes.select(F.col("item").alias("row"), "item", "weight"), "row"), "shingle-classes")
 
-    def picks(step: str):
-        """Each picked hash as the hexadecimal text of its eight bytes."""
-        text = F.hex(step)
-        return F.transform(F.sequence(F.lit(0), (F.length(text) / 16).cast("int") - 1), lambda i: text.substr(i * 16 + 1, F.lit(16)))
-
-    final = None
-    paths = firsts.where(F.length("step0") > 0).select("item", F.explode(picks("step0")).alias("pick")) \
+    # Each picked hash as the hexadecimal text of its eight bytes.
+    text = F.hex("picks")
+    picks = F.transform(F.sequence(F.lit(0), (F.length(text) / 16).cast("int") - 1), lambda i: text.substr(i * 16 + 1, F.lit(16)))
+    paths = firsts.where(F.length("picks") > 0).select("item", F.explode(picks).alias("pick")) \
         .select("item", F.xxhash64("pick").alias("path"))
-    for split in range(SPLITS + 1):
-        buckets = merge_equal_buckets(paths)
-        if split < SPLITS:
-            buckets = stored(spark, buckets, "buckets")
-            large = buckets.where(F.col("size") > LARGE)
-            small = buckets.where(F.col("size") <= LARGE)
-        else:
-            large, small = None, buckets
-        final = small if final is None else final.unionByName(small)
-        if large is None or large.isEmpty():
+    final = None
+    for _ in range(SPLITS):
+        paths = stored(spark, paths, "paths")
+        large = stored(spark, paths.groupBy("path").count().where(F.col("count") > LARGE).select("path"), "large-paths")
+        if large.isEmpty():
             break
-        step = f"step{split + 1}"
-        paths = large.join(firsts.where(F.length(step) > 0).select("item", step), "item") \
-            .select("item", "bucket", F.explode(picks(step)).alias("pick")) \
-            .select("item", F.xxhash64("bucket", "pick").alias("path"))
-    members = stored(spark, final.distinct(), "buckets")
+        small = join_small(paths, large, "path", "left_anti").select("item", "path")
+        final = small if final is None else final.unionByName(small)
+        # Equal buckets of different runs are split apart from each other, as each is a new chance.
+        split = join_small(paths, large, "path", "left_semi").groupBy("item").agg(F.collect_list("path").alias("paths"))
+        paths = split.join(rows.select(F.col("row").alias("item"), "shingles"), "item") \
+            .mapInArrow(_split, "item long, path long")
+    else:
+        paths = stored(spark, paths, "paths")
+    members = stored(spark, merge_equal_buckets(paths if final is None else final.unionByName(paths)), "buckets")
     compared = rows.select(F.col("row").alias("item"), F.col("shingles").alias("payload")).join(
         firsts.select("item", "weight"), "item")
     linked = link_items(spark, compared, members, lambda payloads: _jaccard(payloads, similarity))

@@ -57,6 +57,27 @@ def test_documents_are_linked_as_by_brute_force(spark, texts, monkeypatch, small
     assert sorted(r.doc_id for r in rows if r.kept) == sorted({c for _, c in expected.values()})
 
 
+def test_large_groups_of_near_copies_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(chosen_path, "LARGE", 20)
+    rng = random.Random(11)
+    rows, groups, size = [], 30, 30
+    for group in range(groups):
+        base = [f"g{group}w{i}" for i in range(100)]
+        rows += [(group * size + i, " ".join([*base, f"copy{i}"])) for i in range(size)]
+    rng.shuffle(rows)
+    found = link_documents(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(r.n_links for r in found) >= 0.99 * groups * size * (size - 1)
+    assert sum(r.kept for r in found) <= groups + 1
+
+
+def test_sets_without_a_pick_go_on_together():
+    sets = [np.arange(1, 101 + extra, dtype=np.uint32) for extra in range(3)]
+    further = [[chosen_path.split_path(own, path).tolist() for own in sets] for path in range(500)]
+    assert all(paths for of_path in further for paths in of_path)
+    assert sum(bool(set(a) & set(b) & set(c)) for a, b, c in further) >= 480
+    assert len({p for of_path in further for p in of_path[0]}) == sum(len(of_path[0]) for of_path in further)
+
+
 def test_one_of_each_group_stays_with_all_columns(spark, texts):
     table = spark.createDataFrame([(i // 2, t, i) for i, t in enumerate(texts)], "doc_id long, text string, kept int")
     left = keep_one_of_each(spark, table)

@@ -28,6 +28,8 @@ MEASURES = ("chars_per_token", "byte_share", "entropy")
 WIDTHS = {"chars_per_token": (5.0, 8.0), "byte_share": (None, 12.0), "entropy": (4.0, None)}
 # A quartile range counts as at least this share of the median.
 LEAST_SPREAD = 0.02
+# Upper edges lie at least here: one character of four bytes is no fault in the shortest text.
+LEAST_HIGH = {"byte_share": 0.08}
 # Documents that a language needs before its bands reject anything.
 LEAST_DOCUMENTS = 100
 
@@ -120,7 +122,8 @@ def judge(measured: DataFrame) -> DataFrame:
         spread = F.greatest(q[2] - q[0], LEAST_SPREAD * q[1])
         for side, width, sign in (("low", below, -1), ("high", above, 1)):
             if width is not None:
-                bands.append((q[1] + sign * width * spread).alias(f"_{name}_{side}"))
+                bands.append(F.greatest(q[1] + sign * width * spread, F.lit(LEAST_HIGH.get(name) if sign > 0 else None))
+                             .alias(f"_{name}_{side}"))
                 edge = F.col(f"_{name}_{side}")
                 tests.append(F.col(name) >= edge if sign < 0 else F.col(name) <= edge)
     inside = tests[0]

@@ -39,6 +39,17 @@ def test_noise_is_rejected_and_prose_kept(spark):
     assert found[905].base_failed and not found[900].base_failed
 
 
+def test_a_rare_character_is_no_fault_where_texts_have_none(spark):
+    rng = random.Random(21)
+    rows = [(i, _prose(rng), "en") for i in range(150)]
+    # A control character is spelled out as a byte.
+    rows += [(900 + i, _prose(rng, 60) + "\n" + _prose(rng, 60), "en") for i in range(5)]
+    found = {r.doc_id: r for r in assess_quality(
+        spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), vocabulary("piece_bpe_32k.model")).collect()}
+    assert all(found[i].byte_share == 0 for i in range(150))
+    assert all(found[900 + i].byte_share > 0 and found[900 + i].kept for i in range(5))
+
+
 def _by_regex(text: str) -> list:
     """The same spans by one plain pattern for each kind."""
     def digits(t: str) -> str:

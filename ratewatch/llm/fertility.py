@@ -3,12 +3,14 @@
 Prose in a language gives a steady number of characters per token, few tokens
 that spell out single bytes, and a broad mix of tokens. Keyboard noise, lists
 of symbols, shouting and repeated lines fall outside. What is usual differs by
-language, so each language's own documents set its bands.
+language, so each language's own documents set its bands. A language with few
+documents is held to what is usual in its script.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,8 +32,10 @@ WIDTHS = {"chars_per_token": (5.0, 8.0), "byte_share": (None, 12.0), "entropy":
 LEAST_SPREAD = 0.02
 # Upper edges lie at least here: one character of four bytes is no fault in the shortest text.
 LEAST_HIGH = {"byte_share": 0.08}
-# Documents that a language needs before its bands reject anything.
+# Documents that a language needs for bands of its own.
 LEAST_DOCUMENTS = 100
+# The bands of a script with n documents are wider by this over n, as their quartiles are less sure.
+FEW = 10
 
 
 @lru_cache(maxsize=2)
@@ -49,6 +53,18 @@ def _encoder(path: str) -> tuple[PieceEncoder, np.ndarray]:
     return PieceEncoder(encode, b"".join), np.array([model.is_byte(i) for i in range(model.get_piece_size())])
 
 
+@lru_cache(maxsize=100_000)
+def _script_of(letter: str) -> str:
+    return unicodedata.name(letter, "").split(" ")[0] if letter.isalpha() else ""
+
+
+def script(text: str) -> str:
+    """The script that most of a text's distinct letters belong to, as their Unicode names begin; empty without letters."""
+    counts = Counter(map(_script_of, set(text)))
+    del counts[""]
+    return max(counts, key=lambda name: (counts[name], name), default="")
+
+
 def repeated_words(words: list[str]) -> int:
     """Words that lie in a window of three which the text holds more than once."""
     windows = list(zip(words, words[1:], words[2:], strict=False))
@@ -69,7 +85,7 @@ def repeated_lines(text: str) -> int:
 
 
 def measure_texts(documents: DataFrame, model: str, keep: tuple[str, ...] = ("doc_id", "lang")) -> DataFrame:
-    """Word counts and tokeniser measures of every whole text, beside the columns ``keep``.
+    """Word counts, tokeniser measures and script of every whole text, beside the columns ``keep``.
 
     ``model`` is a sentencepiece file with byte fallback. A text without
     tokens has null measures.
@@ -88,12 +104,13 @@ def measure_texts(documents: DataFrame, model: str, keep: tuple[str, ...] = ("do
                 values += [len(text) / tokens, counts[is_byte].sum() / tokens, -(share * np.log2(share)).sum()]
             else:
                 values += [None, None, None]
+            values.append(script(text))
             for name, value in zip(made, values, strict=True):
                 made[name].append(value)
         return made
 
     columns = dict.fromkeys(("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"), "long")
-    columns |= dict.fromkeys(MEASURES, "double")
+    columns |= dict.fromkeys(MEASURES, "double") | {"script": "string"}
     return map_texts(documents, compute, columns, keep)
 
 
@@ -102,36 +119,44 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def judge(measured: DataFrame) -> DataFrame:
-    """Adds ``base_failed`` and ``kept`` to stored measures.
+def judge(spark: SparkSession, measured: DataFrame) -> DataFrame:
+    """Adds ``base_failed`` and ``kept`` to stored measures, and drops ``script``.
 
     The bands of a language are its median plus and minus some quartile
     ranges (``WIDTHS``), over its distinct measurements that pass the base
     rules, so that many copies of one text count once. A language with few
-    documents rejects nothing beyond the base rules; null is a language of
-    its own.
+    documents takes the bands of all documents in the text's script, and a
+    text without letters those of all documents. Null is a language of its own.
     """
     measured = measured.withColumn("base_failed", base_failed())
-    usual = measured.where(~F.col("base_failed")).select("lang", "n_words", *MEASURES).distinct()
-    quartiles = usual.groupBy("lang").agg(
-        F.count(F.lit(1)).alias("_documents"),
+    usual = measured.where(~F.col("base_failed")).select("lang", "script", "n_words", *MEASURES).distinct()
+    quartiles = usual.groupingSets([["lang"], ["script"], []], "lang", "script").agg(
+        F.grouping_id("lang", "script").alias("_set"), F.count(F.lit(1)).alias("_documents"),
         *(F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f"_{m}") for m in MEASURES))
-    tests, bands = [], [F.col("lang").alias("_lang")]
+    by_language = F.col("_set") == 1
+    edges = []
     for name, (below, above) in WIDTHS.items():
         q = F.col(f"_{name}")
-        spread = F.greatest(q[2] - q[0], LEAST_SPREAD * q[1])
+        spread = F.greatest(q[2] - q[0], LEAST_SPREAD * q[1]) * F.when(by_language, 1.0).otherwise(1 + FEW / F.col("_documents"))
         for side, width, sign in (("low", below, -1), ("high", above, 1)):
             if width is not None:
-                bands.append(F.greatest(q[1] + sign * width * spread, F.lit(LEAST_HIGH.get(name) if sign > 0 else None))
-                             .alias(f"_{name}_{side}"))
-                edge = F.col(f"_{name}_{side}")
-                tests.append(F.col(name) >= edge if sign < 0 else F.col(name) <= edge)
-    inside = tests[0]
-    for test in tests[1:]:
-        inside &= test
-    bands = quartiles.where(F.col("_documents") >= LEAST_DOCUMENTS).select(*bands)
-    joined = join_small(measured, bands, measured["lang"].eqNullSafe(bands["_lang"]))
-    return joined.select(*measured.columns,
+                edges.append(F.greatest(q[1] + sign * width * spread, F.lit(LEAST_HIGH.get(name) if sign > 0 else None))
+                             .alias(f"{name}_{side}"))
+    bands = stored(spark, quartiles.select("_set", "_documents", "lang", "script", F.struct(*edges).alias("bands")), "quality-bands")
+    languages = bands.where(by_language & (F.col("_documents") >= LEAST_DOCUMENTS)) \
+        .select(F.col("lang").alias("_lang"), F.col("bands").alias("_own"))
+    scripts = bands.where((F.col("_set") == 3) | (F.col("_set") == 2) & (F.col("script") != "")) \
+        .select(F.coalesce("script", F.lit("")).alias("_script"), F.col("bands").alias("_shared"))
+    joined = join_small(measured, languages, measured["lang"].eqNullSafe(languages["_lang"]))
+    joined = join_small(joined, scripts, joined["script"] == scripts["_script"]) \
+        .withColumn("_bands", F.coalesce("_own", "_shared"))
+    inside = F.lit(True)
+    for name, widths in WIDTHS.items():
+        for side, width in zip(("low", "high"), widths, strict=True):
+            if width is not None:
+                edge = F.col(f"_bands.{name}_{side}")
+                inside &= F.col(name) >= edge if side == "low" else F.col(name) <= edge
+    return joined.select(*(c for c in measured.columns if c != "script"),
                          (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"))
 
 
@@ -140,12 +165,12 @@ def assess_quality(spark: SparkSession, documents: DataFrame, model: str) -> Dat
 
     Null and empty texts have no words and fail. Repeated rows are judged alike.
     """
-    return judge(stored(spark, measure_texts(documents, model), "text-measures"))
+    return judge(spark, stored(spark, measure_texts(documents, model), "text-measures"))
 
 
 def keep_good(spark: SparkSession, documents: DataFrame, model: str) -> DataFrame:
     """The documents that pass, with all their columns unchanged."""
     own = {c: f"_own_{i}" for i, c in enumerate(documents.columns) if c not in ("text", "lang")}
     renamed = documents.withColumnsRenamed(own)
-    judged = judge(stored(spark, measure_texts(renamed, model, tuple(renamed.columns)), "text-measures"))
+    judged = judge(spark, stored(spark, measure_texts(renamed, model, tuple(renamed.columns)), "text-measures"))
     return judged.where("kept").select(*(F.col(own.get(c, c)).alias(c) for c in documents.columns))

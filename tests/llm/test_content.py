@@ -50,6 +50,20 @@ def test_a_rare_character_is_no_fault_where_texts_have_none(spark):
     assert all(found[900 + i].byte_share > 0 and found[900 + i].kept for i in range(5))
 
 
+def test_noise_is_rejected_in_languages_with_few_documents(spark):
+    rng = random.Random(22)
+    rows = [(i, _prose(rng), "en" if i < 150 else "nl") for i in range(160)]
+    # Invented noise, and invented texts in a script that hardly occurs.
+    rows += [(900 + i, " ".join("".join(rng.choices("#$%&*{}~^zxqj", k=6)) for _ in range(120)), lang)
+             for i, lang in enumerate(["nl", "xx", None])]
+    rows += [(910 + i, " ".join("".join(rng.choices("абвгдежзиклмнопрсту", k=rng.randint(2, 8))) for _ in range(120)), "ru")
+             for i in range(6)]
+    found = {r.doc_id: r for r in assess_quality(
+        spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), vocabulary("piece_bpe_32k.model")).collect()}
+    assert not any(found[i].kept or found[i].base_failed for i in (900, 901, 902))
+    assert all(found[i].kept for i in [*range(150, 160), *range(910, 916)])
+
+
 def _by_regex(text: str) -> list:
     """The same spans by one plain pattern for each kind."""
     def digits(t: str) -> str:

@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 SITES = 10
 # Sketch estimates this close to the threshold, as a share of it, are counted exactly.
 DOUBT = 0.2
+# Every character that Unicode counts as white space.
+SPACES = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _stripped(line: Column) -> Column:
+    return F.btrim(line, F.lit(SPACES))
+
+
 def _key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_stripped(line))
 
 
 def boilerplate_lines(documents: DataFrame, sites: int = SITES) -> DataFrame:
@@ -28,7 +34,7 @@ def boilerplate_lines(documents: DataFrame, sites: int = SITES) -> DataFrame:
     source counts as one source; blank lines are never boilerplate.
     """
     lines = documents.select(F.coalesce("source", F.lit("")).alias("site"), F.explode(_lines(F.col("text"))).alias("line")) \
-        .where(F.trim("line") != "").select("site", _key(F.col("line")).alias("key"))
+        .where(_stripped(F.col("line")) != "").select("site", _key(F.col("line")).alias("key"))
     spread = lines.groupBy("key").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(12))).alias("estimate")) \
         .where(F.col("estimate") >= (1 - DOUBT) * sites)
     sure = F.col("estimate") > (1 + DOUBT) * sites

@@ -127,3 +127,11 @@ def test_lines_of_many_sites_go(spark):
     assert found[11].text == "own 11" and found[11].n_chars == 6
     assert found[100].text == "repeated\nrepeated"
     assert found[None].text is None and found[200].text == "" and found[201].text == ""
+
+
+def test_line_ends_and_tabs_do_not_tell_lines_apart(spark):
+    rows = [(i, f"own {i}\r\n\r\n\tFooter\u00a0\r\nlast {i}" if i % 2 else f"own {i}\n\nFooter\nlast {i}", f"site{i}") for i in range(24)]
+    rows = [row for row in rows if row[0] % 2 or row[0] < 8]
+    found = {r.doc_id: r.text for r in remove_boilerplate(
+        spark.createDataFrame(rows, "doc_id long, text string, source string"), sites=12).collect()}
+    assert found[0] == "own 0\n\nlast 0" and found[1] == "own 1\r\n\r\nlast 1"

@@ -7,7 +7,7 @@ import re
 
 import corpus_pipeline
 from ratewatch.llm.fertility import assess_quality, repeated_lines, repeated_words
-from ratewatch.llm.licenses import TEMPLATES, scan_licenses
+from ratewatch.llm.licenses import known_wordings, scan_licenses
 from ratewatch.llm.pii import find_spans, luhn, mask, pattern_spans, training_windows
 from ratewatch.llm.tagger import Tagger
 from ratewatch.llm.texts import vocabulary
@@ -105,13 +105,40 @@ def test_tagger_learns_and_parts_what_patterns_cannot():
 
 def test_license_notices(spark):
     rng = random.Random(9)
-    names = sorted(TEMPLATES)
-    rows = [(i, _prose(rng, 10 * i) + "\n" + TEMPLATES[name].upper().replace(" ", "  ") + "\n" + _prose(rng, 300))
-            for i, name in enumerate(names)]
-    rows += [(100, None), (101, ""), (102, "MIT License"), (103, _prose(rng, 2000)), (104, "licensed under the old river house")]
+    wordings = known_wordings()
+    rows = [(i, _prose(rng, i % 150) + "\n" + notice.upper().replace(" ", "  ") + "\n" + _prose(rng, 300))
+            for i, (_, notice) in enumerate(wordings)]
+    rows += [(-1, None), (-2, ""), (-3, "MIT License"), (-4, _prose(rng, 2000)), (-5, "licensed under the old river house")]
     found = scan_licenses(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.license) for r in found if r.containment == 1} == set(enumerate(names))
-    assert all(r.doc_id < 100 for r in found)
+    whole = {(r.doc_id, r.license) for r in found if r.containment == 1}
+    expected = set(enumerate(name for name, _ in wordings))
+    # Full texts of licences also quote notices of others.
+    quoting = {i for i, (_, notice) in enumerate(wordings) if len(notice.split()) > 900}
+    assert expected <= whole and {i for i, _ in whole - expected} <= quoting
+    assert all(r.doc_id >= 0 for r in found)
+
+
+def test_license_notices_in_other_words(spark):
+    # Invented notices, each with the one licence it names.
+    notices = {
+        "Licensed under the MIT License": "mit",
+        "Licensed under the Apache License 2.0": "apache-2.0",
+        "Licensed under the Apache License, Version 2.0.": "apache-2.0",
+        "This project is licensed under the GNU General Public License, version 3": "gpl-3.0",
+        "Our code is distributed under the GNU General Public License v2": "gpl-2.0",
+        "released under the terms of the GNU Lesser General Public License, version 2.1": "lgpl-2.1",
+        "It is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or any later version.": "agpl-3.0",
+        "The data are available under the CC0 1.0 Universal dedication": "cc0-1.0",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa-4.0",
+        "Licensed under CC BY 4.0.": "cc-by-4.0",
+        "The code is licensed under the GNU GPL v3.": "gpl-3.0",
+        "Released under the MIT License.": "mit",
+    }
+    rows = [(i, f"A river. {text} The old house.") for i, text in enumerate(notices)]
+    found = scan_licenses(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(notices.values()))
 
 
 def test_pipeline_stages_keep_the_table_and_act(spark):

@@ -11,6 +11,7 @@ from ratewatch.llm.chosen_path import link_documents
 from ratewatch.llm.fertility import assess_quality
 from ratewatch.llm.licenses import scan_licenses
 from ratewatch.llm.line_spread import remove_boilerplate
+from ratewatch.llm.neighbours import nearest_vectors
 from ratewatch.llm.packing import pack_best_fit, token_pieces
 from ratewatch.llm.pii import find_personal_data
 from ratewatch.llm.texts import stored, vocabulary
@@ -74,6 +75,12 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_vectors(spark, embeddings).select("vec_id", "n_links", "component_id", "kept")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 stored embeddings nearest to every twentieth one, by inner product."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return nearest_vectors(spark, embeddings.where("vec_id % 20 = 0"), embeddings, 20)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents, on runs of five words at a similarity of 0.8."""
     return link_documents(spark, documents(spark, data_dir)).select("doc_id", "n_links", "component_id", "kept")

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ratewatch.llm.texts import stored
 from ratewatch.operators.joins import join_small
 
 # Words of a tile; longer tiles hold periods from an eighth of it.
@@ -169,6 +170,7 @@ def collapse_runs(documents: DataFrame, tile: int = TILE) -> DataFrame:
     """
     runs = find_runs(documents, tile).groupBy(F.col("doc_id").alias("_doc"), F.col("_text").alias("_hash")).agg(
         F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
+    runs = stored(documents.sparkSession, runs, "runs")
     hashed = documents.select("doc_id", "text", F.xxhash64("text").alias("_hash"))
     joined = join_small(hashed, runs, hashed["doc_id"].eqNullSafe(runs["_doc"]) & (hashed["_hash"] == runs["_hash"])) \
         .select("doc_id", "text", F.coalesce("runs", F.array().cast(runs.schema["runs"].dataType)).alias("runs"))

@@ -104,3 +104,46 @@ def double_read_records(records: DataFrame, offsets: DataFrame, **ranges) -> Dat
     copies = Window.partitionBy("shard_id", "_range", "_pos").orderBy("_kind")
     return (hits.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
             .select("shard_id", F.col("_pos").alias("seq_no"), F.col("_holding").cast("bigint").alias("ranges")))
+
+
+def batch_freshness(records: DataFrame, offsets: DataFrame, stale_seconds: int = 300, *,
+                    rows_per_cell: int = 100_000) -> DataFrame:
+    """Per committed range: its records and how long they waited from arrival until the commit.
+
+    A record counts in every range of its shard that holds it. Shards are cut
+    into cells of about ``rows_per_cell`` records each at fixed positions;
+    records meet the ranges that touch their cell, so a hot shard is many small
+    joins. The range's result is put together from its cells. A repeated commit
+    counts once, at its earliest time. Columns: batch_id, shard_id,
+    start_seq_no, end_seq_no, records, shortest_wait_ms, longest_wait_ms
+    (rounded down; null without records), stale_records.
+    """
+    key = ["batch_id", "shard_id", "start_seq_no", "end_seq_no"]
+    ranges = offsets.groupBy(*key).agg(F.min("committed_at").alias("committed_at"))
+    once = records.select("shard_id", "seq_no", "arrival_ts").dropDuplicates(["shard_id", "seq_no"])
+    shards = records.groupBy("shard_id").agg(F.count(F.lit(1)).alias("_n"), F.min("seq_no").alias("_low"),
+                                             F.max("seq_no").alias("_high"))
+    width = F.ceil((F.col("_high") - F.col("_low") + 1) / F.ceil(F.col("_n") / rows_per_cell))
+    shards = shards.select("shard_id", "_low", "_high", width.alias("_width"))
+
+    def cell(position):
+        return F.floor((position - F.col("_low")) / F.col("_width"))
+
+    placed = join_small(once, shards, "shard_id", "inner").select(
+        "shard_id", "seq_no", "arrival_ts", cell(F.col("seq_no")).alias("_cell"))
+    touched = join_small(ranges, shards, "shard_id", "inner") \
+        .where((F.col("start_seq_no") <= F.col("end_seq_no")) & (F.col("start_seq_no") <= F.col("_high"))
+               & (F.col("end_seq_no") >= F.col("_low"))) \
+        .select(*key, "committed_at", F.explode(F.sequence(
+            cell(F.greatest("start_seq_no", "_low")), cell(F.least("end_seq_no", "_high")))).alias("_cell"))
+    wait = F.unix_micros("committed_at") - F.unix_micros("arrival_ts")
+    held = join_small(placed, touched, ["shard_id", "_cell"], "inner") \
+        .where(F.col("seq_no").between(F.col("start_seq_no"), F.col("end_seq_no"))) \
+        .groupBy(*key).agg(F.count(F.lit(1)).alias("records"),
+                           F.floor(F.min(wait) / 1000).alias("shortest_wait_ms"),
+                           F.floor(F.max(wait) / 1000).alias("longest_wait_ms"),
+                           F.count_if(wait > stale_seconds * 1_000_000).alias("stale_records"))
+    zero = F.lit(0).cast("long")
+    return ranges.join(held, key, "left").select(
+        *key, F.coalesce("records", zero).alias("records"), "shortest_wait_ms", "longest_wait_ms",
+        F.coalesce("stale_records", zero).alias("stale_records"))

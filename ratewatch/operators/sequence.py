@@ -9,90 +9,57 @@ summaries.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.operators.joins import join_small
 from ratewatch.session import new_run_dir
+from ratewatch.sources.sinks import write_and_read
 
 MICROS = 1_000_000
-# Rows of a group that one task orders.
-ROWS_PER_RANGE = 2_000_000
-
-
-def _range_index(value: str, bounds: str, coarse: str):
-    """Index of the range holding ``value``: how many sorted bounds lie strictly
-    below it. Two short lookups: first every 8th bound (``coarse``), then the
-    seven bounds inside the block found, instead of one pass over all bounds."""
-    def below(arr):
-        return F.size(F.filter(arr, lambda b: b < F.col(value)))
-
-    blocks = below(F.col(coarse))
-    inner = F.slice(F.col(bounds), blocks * 8 + 1, F.lit(7))
-    return blocks * 8 + below(inner)
 
 
 def running_before(df: DataFrame, group_col: str, order_cols: list[str], value_col: str | list[str], *,
-                   how: str = "max", ranges_per_group: int | None = None, bounds_sample: float = 0.01,
-                   rows_per_range: int = ROWS_PER_RANGE,
-                   out_col: str | list[str] = "_before") -> DataFrame:
+                   how: str = "max", ranges: int | None = None, out_col: str | list[str] = "_before") -> DataFrame:
     """Per row, an aggregate (``how``: "max" or "sum") of ``value_col`` over the
     rows before it in its group, ordered by ``order_cols``. Several value
     columns (with as many output columns) are computed in the same pass. A
     running maximum is null for a group's first row; a running sum is 0.
 
-    Groups of more than ``rows_per_range`` rows are cut into ranges of about
-    that size along the first order column, at approximate quantiles of a
-    ``bounds_sample`` fraction of the rows; ``ranges_per_group`` sets a number
-    of ranges for every group instead. The bounds only balance the work, but
-    must be the same wherever they are used, so they are stored once. Within a
-    range a window gives the running aggregate; a small table with one row per
-    range carries the aggregate of all earlier ranges. Rows with an equal first
-    order column share a range, so ties keep their order. Adds the output
-    columns and ``_range`` (the range index) to ``df``.
+    The rows are range-partitioned by group and order, and each keeps the number
+    of its range, so a large group is many ranges and small groups share one.
+    ``ranges`` sets their number (by default Spark's shuffle partitions). Where
+    ranges begin differs between runs of a plan, so the numbered rows are
+    stored. Within a range a window gives the running aggregate; the few groups
+    that go on in a further range also get the aggregate of their earlier ones.
+    Rows equal in all order columns share a range. Adds the output columns and
+    ``_range`` to ``df``.
     """
     if how not in ("max", "sum"):
         raise ValueError("how must be 'max' or 'sum'")
     agg = F.max if how == "max" else F.sum
     values = [value_col] if isinstance(value_col, str) else list(value_col)
     outs = [out_col] if isinstance(out_col, str) else list(out_col)
-    lead = order_cols[0]
-    sample = df if bounds_sample >= 1 else df.sample(False, bounds_sample, seed=17)
-    if ranges_per_group is None:
-        large = df.groupBy(group_col).count().where(F.col("count") > rows_per_range)
-        largest = large.agg(F.max("count")).first()[0] or 0
-        ranges_per_group = max(1, math.ceil(largest / rows_per_range))
-        sample = join_small(sample, large.select(group_col), group_col, "left_semi") if largest else sample.limit(0)
-    probs = [i / ranges_per_group for i in range(1, ranges_per_group)] or [0.5]
-    bounds = sample.groupBy(group_col).agg(
-        F.array_sort(F.array_distinct(F.percentile_approx(lead, probs, 10000))).alias("_bounds"))
-    path = new_run_dir(df.sparkSession, "range-bounds")
-    bounds.write.parquet(path)
-    bounds = df.sparkSession.read.schema(bounds.schema).parquet(path)
-    # Every 8th bound (the 8th, 16th, ...), for the two-step lookup.
-    bounds = bounds.withColumn("_coarse", F.filter("_bounds", lambda b, i: i % 8 == 7))
-    ranged = join_small(df, bounds, group_col).withColumn(
-        "_range", F.coalesce(_range_index(lead, "_bounds", "_coarse"), F.lit(0))).drop("_bounds", "_coarse")
+    keys = [group_col, *order_cols]
+    parts = df.repartitionByRange(*keys) if ranges is None else df.repartitionByRange(ranges, *keys)
+    ranged = write_and_read(parts.withColumn("_range", F.spark_partition_id()), new_run_dir(df.sparkSession, "ranges"))
 
-    earlier = (Window.partitionBy(group_col, "_range").orderBy(*order_cols)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    local = ranged.select("*", *[agg(v).over(earlier).alias(f"_local{i}") for i, v in enumerate(values)])
-
-    range_agg = ranged.groupBy(group_col, "_range").agg(*(agg(v).alias(f"_r{i}") for i, v in enumerate(values)))
+    totals = ranged.groupBy(group_col, "_range").agg(*(agg(v).alias(f"_r{i}") for i, v in enumerate(values)))
     before = Window.partitionBy(group_col).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carry = range_agg.select(group_col, "_range",
-                             *[agg(f"_r{i}").over(before).alias(f"_carry{i}") for i in range(len(values))])
+    carry = totals.select(group_col, "_range", F.count(F.lit(1)).over(before).alias("_earlier"),
+                          *(agg(f"_r{i}").over(before).alias(f"_carry{i}") for i in range(len(values)))) \
+        .where("_earlier > 0").drop("_earlier")
 
-    joined = local.join(carry, [group_col, "_range"], "left")
-    for i, o in enumerate(outs):
-        if how == "max":
-            joined = joined.withColumn(o, F.greatest(F.col(f"_local{i}"), F.col(f"_carry{i}")))
-        else:
-            joined = joined.withColumn(o, F.coalesce(F.col(f"_local{i}"), F.lit(0))
-                                       + F.coalesce(F.col(f"_carry{i}"), F.lit(0)))
-    return joined.drop(*[f"_local{i}" for i in range(len(values))], *[f"_carry{i}" for i in range(len(values))])
+    earlier = (Window.partitionBy(group_col, "_range").orderBy(*order_cols)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    local = ranged.select("*", *(agg(v).over(earlier).alias(f"_local{i}") for i, v in enumerate(values)))
+    joined = join_small(local, carry, [group_col, "_range"])
+    made = []
+    for i, out in enumerate(outs):
+        own, carried = F.col(f"_local{i}"), F.col(f"_carry{i}")
+        made.append((F.greatest(own, carried) if how == "max"
+                     else F.coalesce(own, F.lit(0)) + F.coalesce(carried, F.lit(0))).alias(out))
+    return joined.select(*ranged.columns, *made)
 
 
 def running_max_before(df: DataFrame, group_col: str, order_cols: list[str], value_col: str | list[str],
@@ -102,9 +69,8 @@ def running_max_before(df: DataFrame, group_col: str, order_cols: list[str], val
     return running_before(df, group_col, order_cols, value_col, how="max", **kw)
 
 
-def late_records(records: DataFrame, delay_seconds: int = 300, *, ranges_per_shard: int | None = None,
-                 bounds_sample: float = 0.01, group_col: str = "shard_id", order_col: str = "seq_no",
-                 time_col: str = "arrival_ts") -> DataFrame:
+def late_records(records: DataFrame, delay_seconds: int = 300, *, ranges: int | None = None,
+                 group_col: str = "shard_id", order_col: str = "seq_no", time_col: str = "arrival_ts") -> DataFrame:
     """Records stamped more than ``delay_seconds`` behind what their shard had
     already delivered: arrival more than the delay before the largest arrival of
     records with a smaller sequence number in the same shard.
@@ -115,8 +81,7 @@ def late_records(records: DataFrame, delay_seconds: int = 300, *, ranges_per_sha
     their range at the end. Columns: shard_id, seq_no, arrival_ts, lag_seconds.
     """
     base = records.select(group_col, order_col, time_col)
-    m = running_max_before(base, group_col, [order_col], time_col, ranges_per_group=ranges_per_shard,
-                           bounds_sample=bounds_sample, out_col="_prev_max")
+    m = running_max_before(base, group_col, [order_col], time_col, ranges=ranges, out_col="_prev_max")
     lag_us = F.unix_micros(F.col("_prev_max")) - F.unix_micros(F.col(time_col))
     late = m.select(group_col, order_col, time_col, "_range", (lag_us / F.lit(MICROS)).alias("lag_seconds")) \
         .where(F.col("lag_seconds") > F.lit(float(delay_seconds)))

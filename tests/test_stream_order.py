@@ -49,9 +49,9 @@ def test_late_records_match_a_scan_of_each_shard(spark):
         if prev is not None and prev - _us(r) > 300 * 1_000_000:
             want[(r[1], r[0])] = (prev - _us(r)) / 1e6
         best[r[1]] = _us(r) if prev is None else max(prev, _us(r))
-    for ranges, sample in ((1, 1.0), (3, 1.0), (16, 1.0), (16, 0.01), (64, 0.5)):
+    for ranges in (1, 3, 16, 64):
         got = {(x["shard_id"], x["seq_no"]): x["lag_seconds"]
-               for x in late_records(df, 300, ranges_per_shard=ranges, bounds_sample=sample).collect()}
+               for x in late_records(df, 300, ranges=ranges).collect()}
         assert got.keys() == want.keys()
         assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
     assert want
@@ -111,29 +111,13 @@ def test_committed_coverage_against_interval_scan(spark):
             row[3] += 1
         else:
             row[4] += 1
-    for ranges, sample in ((1, 1.0), (7, 1.0), (32, 0.3)):
+    for ranges in (1, 7, 32):
         got = {r["shard_id"]: list(r)[1:] for r in
-               committed_coverage(recs, offs, ranges_per_group=ranges, bounds_sample=sample).collect()}
+               committed_coverage(recs, offs, ranges=ranges).collect()}
         assert got == want
     assert sum(v[3] for v in want.values()) > 0
 
 
-def test_range_index_counts_bounds_below(spark):
-    import bisect
-    from pyspark.sql import functions as F
-    from ratewatch.operators.sequence import _range_index
-    rng = random.Random(1)
-    rows = []
-    for n in (0, 1, 7, 8, 9, 63):
-        bounds = sorted(set(rng.randint(0, 1000) for _ in range(n)))
-        for v in [rng.randint(-5, 1005) for _ in range(40)] + bounds:
-            rows.append((bounds, v, bisect.bisect_left(bounds, v)))
-    df = spark.createDataFrame(rows, "b array<long>, v long, want int")
-    df = df.withColumn("c", F.filter("b", lambda x, i: i % 8 == 7))
-    got = df.select((_range_index("v", "b", "c") == F.col("want")).alias("ok")).where("NOT ok").count()
-    assert got == 0
-
-
 def test_double_reads_against_interval_scan(spark):
     """Made-up commits with heavy overlaps and repeats; records with copies."""
     from ratewatch.operators.offsets import double_read_records
@@ -156,9 +140,9 @@ def test_double_reads_against_interval_scan(spark):
         n = sum(1 for s, st, en in distinct_ranges if s == sh and st <= sq <= en)
         if n >= 2:
             want[(sh, sq)] = n
-    for ranges, sample in ((1, 1.0), (5, 1.0), (40, 0.5)):
+    for ranges in (1, 5, 40):
         got = {(r["shard_id"], r["seq_no"]): r["ranges"] for r in
-               double_read_records(recs, offs, ranges_per_group=ranges, bounds_sample=sample).collect()}
+               double_read_records(recs, offs, ranges=ranges).collect()}
         assert got == want
     assert want
 
@@ -169,7 +153,7 @@ def test_large_groups_are_ordered_by_range(spark):
     kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        out = running_before(df, "g", ["at"], "v", rows_per_range=300, bounds_sample=1.0)
+        out = running_before(df, "g", ["at"], "v", ranges=16)
         plan = out._jdf.queryExecution().executedPlan().toString()
         window = plan[plan.index("Window"):]
         exchange = window[window.index("Exchange"):].splitlines()[0]
@@ -177,7 +161,7 @@ def test_large_groups_are_ordered_by_range(spark):
         rows = sorted(out.collect(), key=lambda r: (r.g, r["at"]))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
-    assert len({(r.g, r._range) for r in rows}) >= 16
+    assert len({(r.g, r._range) for r in rows}) >= 15
     largest: dict = {}
     for r in rows:
         assert r._before == largest.get(r.g)

@@ -130,7 +130,7 @@ def test_write_outcomes_equal_a_sequential_replay(spark):
         else:
             w[3] += 1
     df = spark.createDataFrame(rows, WRITES)
-    for ranges, sample in ((1, 1.0), (9, 1.0), (64, 0.2)):
+    for ranges in (1, 9, 64):
         got = {r["batch_id"]: list(r)[1:] for r in
-               write_outcomes(df, ranges_per_group=ranges, bounds_sample=sample).collect()}
+               write_outcomes(df, ranges=ranges).collect()}
         assert got == want

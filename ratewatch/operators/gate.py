@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from ratewatch.functions.timefn import window_begin
 from ratewatch.operators.joins import join_small
 from ratewatch.plans.breaker import BreakerConfig
+from ratewatch.session import new_run_dir
+from ratewatch.sources.sinks import write_and_read
 
 ORDER = ["arrival_ts", "shard_id", "seq_no"]
 DEVICE, GLOBAL = "_device", "_global"
@@ -73,7 +75,7 @@ def gate_records(records: DataFrame, config: BreakerConfig) -> DataFrame:
         F.col("device_token").isNotNull().alias("_counted"))
     gated = keyed
     for scope, threshold, name in ((GLOBAL, config.db_threshold, "db_blocked"), (DEVICE, config.device_threshold, "device_blocked")):
-        blocks = _blocks(keyed, scope, threshold, config.ttl_seconds)
+        blocks = write_and_read(_blocks(keyed, scope, threshold, config.ttl_seconds), new_run_dir(records.sparkSession, "gate-blocks"))
         gated = join_small(gated, blocks, [scope, "_window", "_span"]).withColumn(name, F.coalesce(
             F.when(_place() == F.col("_first"), F.col("_first_blocked")).otherwise(_place() > F.col("_trip")), F.lit(False))) \
             .drop("_trip", "_first", "_first_blocked")

@@ -7,7 +7,6 @@ import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from typing import NamedTuple
 
 import regex
 from pyspark.sql import DataFrame
@@ -19,14 +18,7 @@ from ratewatch.llm.transducer import load_transducer
 # How the lower-case vocabularies with marked word ends split text; white space is dropped.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 # Words whose tokens are kept per Python process.
-MOST_WORDS = 300_000
-
-
-class Encoded(NamedTuple):
-    """Token ids as little-endian unsigned 32-bit integers, and their labels, each ended by a space."""
-
-    ids: bytes
-    labels: str
+MOST_WORDS = 200_000
 
 
 def _normalise(text: str) -> str:
@@ -42,27 +34,21 @@ def _encoder(path: str) -> PieceEncoder:
     automaton = transducer.automaton
     special = re.compile("(" + "|".join(map(re.escape, automaton.specials)) + ")") if automaton.specials else None
 
-    def join(parts: list[Encoded]) -> Encoded:
-        return Encoded(b"".join([ids for ids, _ in parts]), "".join([labels for _, labels in parts]))
-
-    def encoded(ids: list[int]) -> Encoded:
-        return Encoded(array("I", ids).tobytes(), "".join([automaton.labels[i] + " " for i in ids]))
-
     @lru_cache(maxsize=MOST_WORDS)
-    def encode_word(word: str) -> Encoded:
-        return encoded(transducer.encode(word))
+    def encode_word(word: str) -> bytes:
+        return array("I", transducer.encode(word)).tobytes()
 
-    def encode(texts: list[str]) -> Iterator[Encoded]:
+    def encode(texts: list[str]) -> Iterator[bytes]:
         for text in texts:
-            parts: list[Encoded] = []
+            parts: list[bytes] = []
             for part in special.split(text) if special else [text]:
                 if part in automaton.specials:
-                    parts.append(encoded([automaton.specials[part]]))
+                    parts.append(array("I", [automaton.specials[part]]).tobytes())
                 else:
                     parts += map(encode_word, WORDS.findall(_normalise(part)))
-            yield parts[0] if len(parts) == 1 else join(parts)
+            yield parts[0] if len(parts) == 1 else b"".join(parts)
 
-    return PieceEncoder(encode, join, list(automaton.specials))
+    return PieceEncoder(encode, b"".join, list(automaton.specials))
 
 
 def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -77,7 +63,8 @@ def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
     """
     def compute(texts: list[str]) -> dict:
         encoded = _encoder(tokenizer)(texts)
-        return {"n_tokens": [len(e.ids) // 4 for e in encoded], "ids": [e.ids for e in encoded],
-                "decoded": [e.labels[:-1] for e in encoded]}
+        label = load_transducer(tokenizer).automaton.labels.__getitem__
+        return {"n_tokens": [len(ids) // 4 for ids in encoded], "ids": encoded,
+                "decoded": [" ".join(map(label, array("I", ids))) for ids in encoded]}
 
     return map_texts(documents, compute, {"n_tokens": "long", "ids": "binary", "decoded": "string"})

@@ -25,4 +25,4 @@ def library_encoder(path: str) -> PieceEncoder:
                 yield array("I", e.ids).tobytes()
 
     specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    return PieceEncoder(encode, b"".join, specials, most_pieces=1_000_000)
+    return PieceEncoder(encode, b"".join, specials, most_bytes=200 << 20)

@@ -11,13 +11,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from sys import getsizeof
 from typing import Any
 
 _CUT = re.compile(r"(?<=\S) | (?=\S)")
 _UNCUT = re.compile(r"\s (?:\s|\Z)")
-# Characters of text split at a time, and pieces kept per Python process.
+# Characters of text split at a time.
 GROUP_CHARS = 2_000_000
-MOST_PIECES = 500_000
+# Memory for the pieces of a table, of which a Python process keeps two, and what an entry takes beside its contents.
+MOST_BYTES = 110 << 20
+ENTRY_BYTES = 110
 
 
 def safe_chunks(text: str, size: int = GROUP_CHARS) -> Iterator[str]:
@@ -37,20 +40,37 @@ def pieces(chunk: str) -> list[str]:
     return _CUT.split(chunk) if _UNCUT.search(chunk) else chunk.split(" ")
 
 
+def _size(item: tuple[str, Any]) -> int:
+    return ENTRY_BYTES + getsizeof(item[0]) + getsizeof(item[1])
+
+
 class PieceEncoder:
     """Values of texts, joined from the values of their pieces.
 
     ``encode`` gives the values of a list of strings; ``join`` joins the
     values of adjacent pieces. A text that holds one of ``specials``, strings
     which the tokeniser takes out before it splits words, is encoded whole.
+
+    Python workers outlive their tasks, so a process keeps the pieces of one
+    encoder only, the last one used, and those within ``most_bytes``.
     """
 
+    _last: PieceEncoder | None = None
+
     def __init__(self, encode: Callable[[list[str]], Iterable[Any]], join: Callable[[Iterable[Any]], Any],
-                 specials: Sequence[str] = (), most_pieces: int = MOST_PIECES) -> None:
-        self._encode, self._join, self._most = encode, join, most_pieces
+                 specials: Sequence[str] = (), most_bytes: int = MOST_BYTES) -> None:
+        self._encode, self._join, self._most = encode, join, most_bytes
         self._special = re.compile("|".join(map(re.escape, specials))) if specials else None
+        self._forget()
+
+    def _forget(self) -> None:
         self._known: dict[str, Any] = {}
         self._older: dict[str, Any] = {}
+        self._bytes = 0
+
+    def kept_bytes(self) -> int:
+        """Memory that the pieces kept take."""
+        return sum(map(_size, [*self._known.items(), *self._older.items()]))
 
     def _learn(self, split: list[list[str]]) -> None:
         """Make sure that the values of all these pieces are known.
@@ -59,15 +79,19 @@ class PieceEncoder:
         still in use are carried over, so rare ones drop out.
         """
         wanted = set().union(*split)
-        if len(self._known) + len(wanted) > self._most:
-            self._known, self._older = {}, self._known
+        if self._bytes > self._most:
+            self._known, self._older, self._bytes = {}, self._known, 0
         new = []
         for piece in wanted - self._known.keys():
-            if piece in self._older:
-                self._known[piece] = self._older[piece]
-            else:
+            value = self._older.get(piece)
+            if value is None:
                 new.append(piece)
-        self._known.update(zip(new, self._encode([" " + piece for piece in new]), strict=True))
+            else:
+                self._known[piece] = value
+                self._bytes += _size((piece, value))
+        for item in zip(new, self._encode([" " + piece for piece in new]), strict=True):
+            self._known[item[0]] = item[1]
+            self._bytes += _size(item)
 
     def _group(self, chunks: list[str]) -> Iterator[Any]:
         split = [pieces(chunk) for chunk in chunks]
@@ -75,9 +99,16 @@ class PieceEncoder:
         self._learn(split)
         for first, rest in zip(firsts, split, strict=True):
             yield self._join([first, *map(self._known.__getitem__, rest)])
+        if self._bytes > 2 * self._most:
+            # One group of texts alone went far beyond the bound.
+            self._forget()
 
     def __call__(self, texts: Iterable[str | None]) -> list[Any]:
         """One value per text, in order; null counts as empty."""
+        if PieceEncoder._last is not self:
+            if PieceEncoder._last is not None:
+                PieceEncoder._last._forget()
+            PieceEncoder._last = self
         parts: list[list[Any]] = []
         waiting: list[tuple[int, str]] = []
         chars = 0

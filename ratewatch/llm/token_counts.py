@@ -22,7 +22,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_S
 _SPACE = re.compile(r"(?<=\S) (?=\S)")
 CHUNK_CHARS = 1 << 16
 # Words whose counts are kept per Python process.
-MOST_WORDS = 300_000
+MOST_WORDS = 200_000
 
 
 class StateMap(NamedTuple):

@@ -111,3 +111,15 @@ def test_empty_tables(spark, documents, scratch_dir):
     assert pack_best_fit(token_pieces(none, vocabulary("word_bpe_49k.json"), 1)).count() == 0
     write_token_store(none, vocabulary("byte_bpe_50k.json"), 0, f"{scratch_dir}/empty")
     assert read_token_store(spark, f"{scratch_dir}/empty").count() == 0
+
+
+def test_pieces_kept_stay_within_their_bytes():
+    """Long invented words, far more than the bound; a second encoder takes the place of the first."""
+    from ratewatch.llm.pieces import PieceEncoder
+    made = [PieceEncoder(lambda texts: [t.encode() for t in texts], b"".join, most_bytes=1 << 20) for _ in range(2)]
+    texts = [" ".join(f"{i}-{j}" * 40 for j in range(20)) for i in range(3000)]
+    for i in range(0, len(texts), 100):
+        assert made[0](texts[i:i + 100]) == [t.encode() for t in texts[i:i + 100]]
+        assert made[0].kept_bytes() < 5 << 20
+    assert made[0].kept_bytes() > 0
+    assert made[1](["one more"]) == [b"one more"] and made[0].kept_bytes() == 0

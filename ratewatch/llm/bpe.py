@@ -48,7 +48,7 @@ def _encoder(path: str) -> PieceEncoder:
                     parts += map(encode_word, WORDS.findall(_normalise(part)))
             yield parts[0] if len(parts) == 1 else b"".join(parts)
 
-    return PieceEncoder(encode, b"".join, list(automaton.specials))
+    return PieceEncoder(encode, b"".join, list(automaton.specials), most_bytes=56 << 20)
 
 
 def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import lru_cache
 from ratewatch.llm.automaton import MergeAutomaton, load_automaton
 
 # Arcs kept before the table is dropped and built anew; results don't depend on it.
-MOST_ARCS = 700_000
+MOST_ARCS = 600_000
 
 
 class TokenTransducer:

@@ -47,19 +47,22 @@ def remove_boilerplate(documents: DataFrame, sites: int = SITES, count_column: s
     """The documents without their boilerplate lines, and how many lines that were.
 
     All other lines stay as they are, in order, and so do texts without such
-    lines. Null texts stay null. A ``n_chars`` column is brought up to date.
+    lines. Null texts stay null. A ``n_chars`` column is brought up to date,
+    and ``count_column`` takes the place of a column of that name.
     """
     found = documents.select("doc_id", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _key))).alias("key")) \
         .join(boilerplate_lines(documents, sites), "key") \
-        .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("key").alias("_keys"))
-    joined = documents.join(found, documents["doc_id"].eqNullSafe(found["_doc"]), "left")
-    lines = _lines(F.col("text"))
-    kept = F.filter(lines, lambda line: ~F.array_contains(F.col("_keys"), _key(line)))
-    changed = joined.select(*documents.columns, F.when(F.col("_keys").isNotNull(), kept).alias("_kept"))
-    text = F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n"))
+        .groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("key").alias("keys"))
+    # The documents' own columns travel in one, so their names can't clash with those added here.
+    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"))
+    joined = rows.join(found, F.col("row.doc_id").eqNullSafe(F.col("id")), "left")
+    lines = _lines(F.col("row.text"))
+    kept = F.filter(lines, lambda line: ~F.array_contains(F.col("keys"), _key(line)))
+    changed = joined.select("row", F.when(F.col("keys").isNotNull(), kept).alias("kept"))
+    text = F.when(F.col("kept").isNull(), F.col("row.text")).otherwise(F.array_join("kept", "\n"))
     out = {"text": text}
     if "n_chars" in documents.columns:
         out["n_chars"] = F.length(text).cast(documents.schema["n_chars"].dataType)
-    removed = F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).cast("long")
+    removed = F.coalesce(F.array_size(lines) - F.array_size("kept"), F.lit(0)).cast("long")
     counted = [removed.alias(count_column)] if count_column else []
-    return changed.select(*(out.get(c, F.col(c)).alias(c) for c in documents.columns), *counted)
+    return changed.select(*(out.get(c, F.col("row").getField(c)).alias(c) for c in documents.columns if c != count_column), *counted)

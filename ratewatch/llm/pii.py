@@ -57,19 +57,23 @@ def _is_ip(text: str) -> bool:
     return len(parts) == 4 and all(p and len(p.lstrip("0")) <= 3 and int(p[-4:]) <= 255 for p in parts)
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """Spans in the usual forms, by kind in the order of ``KINDS``, then by start; time is linear in the text."""
-    found: list[Span] = []
-    end = 0
-    at = text.find("@")
+def _addresses(text: str, start: int, stop: int) -> Iterator[re.Match]:
+    """Mail addresses between two places, in time linear in their distance."""
+    at = text.find("@", start, stop)
     while at >= 0:
-        name = text[end:at]
-        start = at - (len(name) - len(name.rstrip(_LOCAL)))
-        match = _EMAIL.match(text, start) if start < at else None
+        # An address holds one @, so its name begins after the last one.
+        name = text[start:at]
+        first = at - (len(name) - len(name.rstrip(_LOCAL)))
+        match = _EMAIL.match(text, first, stop) if first < at else None
         if match:
-            end = match.end()
-            found.append(("email", start, end))
-        at = text.find("@", max(at + 1, end))
+            yield match
+        start = match.end() if match else at + 1
+        at = text.find("@", start, stop)
+
+
+def pattern_spans(text: str) -> list[Span]:
+    """Spans in the usual forms, by kind in the order of ``KINDS``, then by start; time is linear in the text."""
+    found: list[Span] = [("email", *m.span()) for m in _addresses(text, 0, len(text))]
     for match in _DOTTED.finditer(text):
         parts = match[0].split(".")
         start = match.start()
@@ -110,8 +114,22 @@ def example(kind: str, rng: random.Random) -> str:
     return form.format(number(3), number(3), number(4))
 
 
+def number_of_other_kind(rng: random.Random) -> str:
+    """An invented number that isn't personal, for training: a time, a book or an order."""
+    def number(n: int) -> str:
+        return _random("0123456789", n, rng)
+
+    day = f"{rng.randint(1950, 2039)}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}"
+    return rng.choice([
+        day, f"{day} {rng.randint(0, 23):02}:{number(1)}0:{number(1)}5", f"{day} - {day}", f"{day[8:]}.{day[5:7]}.{day[:4]}",
+        f"ISBN 978-{number(1)}-{number(2)}-{number(6)}-{number(1)}", f"ISBN 978-{number(1)}-{number(4)}-{number(4)}-{number(1)}",
+        f"ISBN 979{number(10)}", f"ISBN {number(1)}-{number(3)}-{number(5)}-{number(1)}",
+        f"order {day[:4]}-{number(6)}", f"order no. {number(rng.randint(6, 12))}", f"Order #{number(3)}-{number(7)}-{number(7)}",
+        f"invoice {number(4)}-{number(4)}-{number(2)}"])
+
+
 def training_windows(contexts: list[str], windows: int = TRAINING_WINDOWS, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
-    """Character codes and tags of windows in which invented spans stand among real text.
+    """Character codes and tags of windows in which invented spans and other numbers stand among real text.
 
     Tag 0 is text; kind k has tag 1 + 2k for its first character and 2 + 2k for the rest.
     """
@@ -124,6 +142,9 @@ def training_windows(contexts: list[str], windows: int = TRAINING_WINDOWS, seed:
             start = rng.randrange(max(1, len(context) - 10))
             part = context[start:start + rng.randint(0, 50)] + rng.choice([" ", " ", ": ", "\n"])
             text, own = text + part, own + [0] * len(part)
+            if rng.random() < 0.3:
+                part = number_of_other_kind(rng) + rng.choice([" ", ", ", ". ", "\n"])
+                text, own = text + part, own + [0] * len(part)
             for _ in range(rng.choice([0, 1, 2, 2])):
                 k = rng.randrange(len(KINDS))
                 span = example(KINDS[k], rng)
@@ -140,11 +161,18 @@ def train_tagger(documents: DataFrame, texts: int = TRAINING_TEXTS) -> Tagger:
     """A tagger trained among texts of this corpus.
 
     At most ``texts`` short extracts, chosen by their hash, serve as context;
-    those that may hold a span themselves are left out.
+    those that may hold a span themselves are left out. Only hashes low enough
+    to be among them are looked at first, so that few rows leave the tasks.
     """
     extract = F.regexp_extract("text", r"(?s)[0-9].{0,90}", 0)
-    sample = documents.select(extract.alias("digits"), F.substring("text", 1, 90).alias("start")) \
-        .where(F.length("digits") > 0).orderBy(F.xxhash64("digits", "start"), "digits", "start").limit(texts).collect()
+    extracts = documents.select(extract.alias("digits"), F.substring("text", 1, 90).alias("start")) \
+        .where(F.length("digits") > 0).withColumn("hash", F.xxhash64("digits", "start"))
+    share = min(1.0, 20 * texts / max(1, documents.count()))
+    for part in dict.fromkeys((share, 1.0)):
+        sample = extracts.where(F.col("hash") <= min(2**63 - 1, int(part * 2**64) - 2**63)) \
+            .orderBy("hash", "digits", "start").limit(texts).collect()
+        if len(sample) == texts:
+            break
     contexts = [t for row in sample for t in (row["digits"], row["start"])
                 if "@" not in t and not any(len(_digits(m[0])) > 6 for m in _LOOSE_PHONE.finditer(t))]
     tagger = Tagger(1 + 2 * len(KINDS))
@@ -210,14 +238,13 @@ def _checked(text: str, kind: str, start: int, end: int) -> Span | None:
     while end < min(most, len(text)) and text[end].isalnum():
         end += 1
     if kind == "card":
-        forms, valid = _CARD, _is_card
+        match, valid = _CARD.search(text, start, end), _is_card
     elif kind == "phone":
-        forms, valid = _LOOSE_PHONE, lambda t: 9 <= len(_digits(t)) <= 15
+        match, valid = _LOOSE_PHONE.search(text, start, end), lambda t: 9 <= len(_digits(t)) <= 15
     elif kind == "ip":
-        forms, valid = re.compile(r"[0-9]+(?:\.[0-9]+){3}"), _is_ip
+        match, valid = re.compile(r"[0-9]+(?:\.[0-9]+){3}").search(text, start, end), _is_ip
     else:
-        forms, valid = _EMAIL, bool
-    match = forms.search(text, start, end)
+        match, valid = next(_addresses(text, start, end), None), bool
     if match is None or not valid(match[0]):
         return None
     whole = match.start() == 0 or not text[match.start() - 1].isalnum()
@@ -229,13 +256,15 @@ def find_spans(texts: list[str], tagger: Tagger) -> Iterator[tuple[list[Span], l
     """Per text the spans of the fixed patterns, and those with the tagger's added."""
     for text, tagged in zip(texts, tagged_spans(texts, tagger), strict=True):
         base = pattern_spans(text)
-        taken = sorted((start, end) for _, start, end in base)
         spans = list(base)
+        taken = bytearray(len(text) if tagged else 0)
+        for _, start, end in base if tagged else ():
+            taken[start:end] = b"\1" * (end - start)
         for span in tagged:
             own = _checked(text, *span)
-            if own and not any(start < own[2] and own[1] < end for start, end in taken):
+            if own and taken.find(1, own[1], own[2]) < 0:
                 spans.append(own)
-                taken.append(own[1:])
+                taken[own[1]:own[2]] = b"\1" * (own[2] - own[1])
         yield base, sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

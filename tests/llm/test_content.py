@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import time
+
+import pytest
 
 import corpus_pipeline
 from ratewatch.llm.fertility import assess_quality, repeated_lines, repeated_words
 from ratewatch.llm.licenses import known_wordings, scan_licenses
-from ratewatch.llm.pii import find_spans, luhn, mask, pattern_spans, training_windows
+from ratewatch.llm.pii import TRAINING_STEPS, find_spans, luhn, mask, number_of_other_kind, pattern_spans, training_windows
 from ratewatch.llm.tagger import Tagger
 from ratewatch.llm.texts import vocabulary
 
@@ -103,6 +106,35 @@ def test_tagger_learns_and_parts_what_patterns_cannot():
     assert "4111" not in mask(text, spans)
 
 
+@pytest.fixture(scope="module")
+def tagger() -> Tagger:
+    rng = random.Random(2)
+    made = Tagger(9)
+    made.fit(*training_windows([_prose(rng, 20) for _ in range(60)] + ["version 2.0 of 2024, page 17 "]), TRAINING_STEPS)
+    return made
+
+
+def test_numbers_of_other_kinds_are_left_alone(tagger):
+    rng = random.Random(31)
+    others = [number_of_other_kind(rng) for _ in range(600)]
+    texts = [f"{_prose(rng, 15)} {other} {_prose(rng, 15)}" for other in others]
+    marked = [o for o, (_, spans) in zip(others, find_spans(texts, tagger), strict=True) if spans]
+    assert len(marked) <= 0.03 * len(others), marked
+    # Invented phone numbers without a country code, which only the tagger finds.
+    phones = [f"{_prose(rng, 15)} ({rng.randint(200, 999)}) {rng.randint(200, 999)}-{rng.randint(1000, 9999)} {_prose(rng, 15)}" for _ in range(300)]
+    assert sum(any(s[0] == "phone" for s in spans) for _, spans in find_spans(phones, tagger)) >= 0.9 * len(phones)
+
+
+def test_long_logs_take_linear_time(tagger):
+    # An invented access log of 10 million characters.
+    log = "".join(f"10.{i % 256}.{i // 256 % 256}.7 - GET /page/{i} user{i}@mail.example.com\n" for i in range(190_000))
+    start = time.monotonic()
+    (base, spans), = find_spans([log], tagger)
+    assert sum(s[0] == "ip" for s in base) == sum(s[0] == "email" for s in base) == 190_000 and len(spans) >= len(base)
+    assert pattern_spans("@" * 1_000_000 + "a@b.c") == [("email", 1_000_000, 1_000_005)]
+    assert time.monotonic() - start < 120
+
+
 def test_license_notices(spark):
     rng = random.Random(9)
     wordings = known_wordings()

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewatch.llm.components import connected_components
@@ -59,30 +59,21 @@ def _compare(cell: list[dict], similar: Similar) -> list[tuple[int, int, int]]:
     return [(int(items[i]), int(counts[i]), int(label)) for i, label in zip(found, labels, strict=True)]
 
 
-def link_items(spark: SparkSession, items: DataFrame, members: DataFrame, similar: Similar) -> DataFrame:
-    """``item, n_links, component`` for every item linked to another.
+def _in_cells(placed: DataFrame, compare: Callable[[list[dict]], list[tuple[int, ...]]], names: tuple[str, ...]) -> DataFrame:
+    """What ``compare`` makes of the items of each cell, a pair of blocks of one bucket, in columns of longs.
 
-    ``items`` has ``item`` (long), ``weight`` and ``payload`` (binary);
-    ``members`` comes from ``merge_equal_buckets``. ``similar`` gives the
-    matrix of links between payloads. Buckets over ``BLOCK`` items are cut
-    into blocks, and each pair of blocks is compared by itself, so no task
-    holds a whole large bucket. A pair counts once, however many buckets it
-    shares. ``n_links`` adds up the weights of linked items.
+    ``placed`` has a row for each item and bucket, with the bucket's number of
+    ``blocks``. Buckets over ``BLOCK`` items have several, and each pair of
+    blocks is compared by itself, so no task holds a whole large bucket.
     """
-    blocks = F.ceil(F.col("size") / F.lit(BLOCK)).cast("int")
-    own = F.pmod(F.xxhash64("item"), F.col("m.blocks")).cast("int")
-    lists = members.groupBy("item").agg(F.sort_array(F.collect_list(
-        F.struct("bucket", blocks.alias("blocks")))).alias("ms"))
-    placed = items.join(lists, "item").select(
-        "item", "weight", "payload", F.col("ms.bucket").alias("buckets"), F.explode("ms").alias("m")) \
-        .withColumn("block", own) \
-        .withColumn("k", F.explode(F.sequence(F.lit(0), F.col("m.blocks") - 1))) \
-        .select(F.col("m.bucket").alias("bucket"), F.least("block", "k").alias("one"),
-                F.greatest("block", "k").alias("other"), "block", "item", "weight", "buckets", "payload")
+    cells = ["bucket", "one", "other"]
+    cut = placed.withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")) \
+        .withColumn("k", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .withColumns({"one": F.least("block", "k"), "other": F.greatest("block", "k")}).drop("blocks", "k")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell: list[dict] = []
-        made: list[tuple[int, int, int]] = []
+        made: list[tuple[int, ...]] = []
 
         def rows() -> Iterator[dict]:
             for batch in batches:
@@ -90,27 +81,63 @@ def link_items(spark: SparkSession, items: DataFrame, members: DataFrame, simila
                     yield from batch.slice(start, BLOCK).to_pylist()
 
         def batch_of(made: list) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*made, strict=True)],
-                                              names=["item", "n_links", "label"])
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*made, strict=True)], names=list(names))
 
         def key(row: dict) -> tuple:
             return row["bucket"], row["one"], row["other"]
 
         for row in rows():
             if cell and key(cell[0]) != key(row):
-                made += _compare(cell, similar)
+                made += compare(cell)
                 cell = []
                 if len(made) > 10_000:
                     yield batch_of(made)
                     made = []
             cell.append(row)
         if cell:
-            made += _compare(cell, similar)
+            made += compare(cell)
         if made:
             yield batch_of(made)
 
-    cells = ["bucket", "one", "other"]
-    found = stored(spark, placed.repartition(*cells).sortWithinPartitions(*cells)
-                   .mapInArrow(compare, "item long, n_links long, label long"), "bucket-links")
+    return cut.repartition(*cells).sortWithinPartitions(*cells).mapInArrow(run, ", ".join(f"{name} long" for name in names))
+
+
+def _blocks(size: Column) -> Column:
+    return F.ceil(size / F.lit(BLOCK)).cast("int")
+
+
+def keep_likely(spark: SparkSession, sketches: DataFrame, members: DataFrame, likely: Similar) -> DataFrame:
+    """The members of buckets that resemble another one there, going by short sketches.
+
+    ``sketches`` has ``item`` and ``sketch`` (binary), and ``likely`` gives the
+    matrix of pairs that may be linked. Only the items left need their whole
+    payloads compared, and buckets that are equal by now become one.
+    """
+    def compare(cell: list[dict]) -> list[tuple[int, ...]]:
+        if len(cell) < 2:
+            return []
+        near = likely([row["sketch"] for row in cell])
+        np.fill_diagonal(near, False)
+        return [(cell[i]["bucket"], cell[i]["item"]) for i in np.flatnonzero(near.any(axis=1))]
+
+    placed = members.select("item", "bucket", _blocks(F.col("size")).alias("blocks")).join(sketches.select("item", "sketch"), "item")
+    found = stored(spark, _in_cells(placed, compare, ("path", "item")).distinct(), "likely-members")
+    return merge_equal_buckets(found)
+
+
+def link_items(spark: SparkSession, items: DataFrame, members: DataFrame, similar: Similar) -> DataFrame:
+    """``item, n_links, component`` for every item linked to another.
+
+    ``items`` has ``item`` (long), ``weight`` and ``payload`` (binary);
+    ``members`` comes from ``merge_equal_buckets``. ``similar`` gives the
+    matrix of links between payloads. A pair counts once, however many buckets
+    it shares. ``n_links`` adds up the weights of linked items.
+    """
+    lists = members.groupBy("item").agg(F.sort_array(F.collect_list(
+        F.struct("bucket", _blocks(F.col("size")).alias("blocks")))).alias("ms"))
+    placed = items.join(lists, "item").select(
+        "item", "weight", "payload", F.col("ms.bucket").alias("buckets"), F.explode("ms").alias("m")) \
+        .select("item", "weight", "payload", "buckets", "m.bucket", "m.blocks")
+    found = stored(spark, _in_cells(placed, lambda cell: _compare(cell, similar), ("item", "n_links", "label")), "bucket-links")
     components = connected_components(spark, found.select(F.col("item").alias("a"), F.col("label").alias("b")))
     return found.groupBy("item").agg(F.sum("n_links").alias("n_links")).join(components, "item")

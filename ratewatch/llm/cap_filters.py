@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch.llm.buckets import link_items, merge_equal_buckets
+from ratewatch.llm.buckets import keep_likely, link_items, merge_equal_buckets
 from ratewatch.llm.texts import stored
 
 PARTS = 2
@@ -54,6 +54,19 @@ class CapFilters:
         return rows, filters
 
 
+def sketch(units: np.ndarray) -> np.ndarray:
+    """Unit vectors with one byte a component, the largest as 127."""
+    return np.rint(units * (127 / np.abs(units).max(axis=1, keepdims=True))).astype(np.int8)
+
+
+def _likely(sketches: list[bytes], least: float) -> np.ndarray:
+    """Pairs whose cosine may be ``least``, allowing for all that rounding can turn the two sketches."""
+    values = np.frombuffer(b"".join(sketches), np.int8).reshape(len(sketches), -1).astype(np.float32)
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    turned = math.asin(min(1.0, math.sqrt(values.shape[1]) / 2 / 127))
+    return values @ values.T >= math.cos(min(math.pi, math.acos(least) + 2 * turned)) - 1e-5
+
+
 def _cosines(payloads: list[bytes], least: float) -> np.ndarray:
     units = np.frombuffer(b"".join(payloads), "<f8").reshape(len(payloads), -1)
     return units @ units.T >= least
@@ -84,23 +97,26 @@ def link_vectors(spark: SparkSession, embeddings: DataFrame, least: float = 0.9)
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 vectors = part.column("embedding").to_pylist()
-                paths, payloads = [None] * len(vectors), [None] * len(vectors)
+                paths, payloads, sketches = ([None] * len(vectors) for _ in range(3))
                 for d in {len(v) for v in vectors}:
                     own = [i for i, v in enumerate(vectors) if len(v) == d]
                     values = np.array([vectors[i] for i in own], np.float64)
                     units = values / np.abs(values).max(axis=1, keepdims=True)
                     units /= np.linalg.norm(units, axis=1, keepdims=True)
+                    rounded = sketch(units)
                     at, filters = made[d].decode(units)
                     for k, filters in enumerate(np.split(filters, np.searchsorted(at, np.arange(1, len(own))))):
                         paths[own[k]], payloads[own[k]] = filters * 10_007 + d, units[k].astype("<f8").tobytes()
+                        sketches[own[k]] = rounded[k].tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("item"), part.column("weight"), pa.array(payloads, pa.binary()),
-                     pa.array(paths, pa.list_(pa.int64()))], names=["item", "weight", "payload", "paths"])
+                    [part.column("item"), part.column("weight"), pa.array(payloads, pa.binary()), pa.array(sketches, pa.binary()),
+                     pa.array(paths, pa.list_(pa.int64()))], names=["item", "weight", "payload", "sketch", "paths"])
 
-    items = stored(spark, classes.mapInArrow(filtered, "item long, weight long, payload binary, paths array<long>"),
+    items = stored(spark, classes.mapInArrow(filtered, "item long, weight long, payload binary, sketch binary, paths array<long>"),
                    "vector-filters")
     members = merge_equal_buckets(items.select("item", F.explode("paths").alias("path")))
-    linked = link_items(spark, items.drop("paths"), members, lambda payloads: _cosines(payloads, least))
+    members = keep_likely(spark, items, members, lambda sketches: _likely(sketches, least))
+    linked = link_items(spark, items.drop("paths", "sketch"), members, lambda payloads: _cosines(payloads, least))
     return grouped_rows(rows.join(classes, "embedding", "left"), linked, "vec_id")
 
 

@@ -8,6 +8,9 @@ quoted line, is split again by a second picked shingle and then a third, which
 parts documents with nothing else in common. Each bucket picks anew, so what one
 run misses another finds, and documents that pick nothing stay together. Runs
 repeat until the chance of missing a pair is below a target.
+
+Splits and a first comparison take a sample of each set, chosen by a shared hash
+as well. Whole sets are only compared where the samples have much in common.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch.llm.buckets import link_items, merge_equal_buckets
+from ratewatch.llm.buckets import keep_likely, link_items, merge_equal_buckets
 from ratewatch.llm.cap_filters import grouped_rows
 from ratewatch.llm.texts import map_texts, stored
 from ratewatch.operators.joins import join_small
@@ -38,6 +41,10 @@ SPLITS = 2
 # Documents of a bucket that are compared without a further split.
 LARGE = 1000
 MOST_WORDS = 500_000
+# Shingles in a set's sample on average, and the share of the smaller sample that a pair must have in common to be
+# compared as a whole. Of similar sets it is 0.8 or more on average, six standard deviations above.
+SAMPLE = 64
+SAMPLE_SHARED = 0.5
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
@@ -93,11 +100,20 @@ def picked(values: np.ndarray, salt: int, picks: float) -> np.ndarray:
     return hashes[hashes < np.uint64(min(2**64 - 1, int(picks / len(values) * 2**64)))].astype(np.int64)
 
 
+def sample(values: np.ndarray) -> np.ndarray:
+    """The shingles whose hash is low enough to take ``SAMPLE`` of a set on average; all of a smaller set."""
+    if len(values) <= SAMPLE:
+        return values
+    return values[_mix(values.astype(np.uint64) + np.uint64(1 << 63)) < np.uint64(int(SAMPLE / len(values) * 2**64))]
+
+
 def split_path(values: np.ndarray, path: int) -> np.ndarray:
     """The paths by which a set goes on from a large bucket.
 
     The bucket's own path salts the picks. Sets without a pick share one path.
     """
+    if not len(values):
+        values = np.zeros(1, np.uint32)
     salt = int(_mix(np.array([path % 2**64], np.uint64))[0])
     further = picked(values, salt, SPLIT_PICKS)
     return further if len(further) else _mix(np.array([salt ^ 1], np.uint64)).astype(np.int64)
@@ -107,7 +123,7 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         items, paths = [], []
         for row in batch.to_pylist():
-            own = np.frombuffer(row["shingles"], "<u4")
+            own = np.frombuffer(row["sketch"], "<u4")
             for path in row["paths"]:
                 paths.append(split_path(own, path))
                 items.append(np.full(len(paths[-1]), row["item"], np.int64))
@@ -116,7 +132,8 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["item", "path"])
 
 
-def _jaccard(payloads: list[bytes], least: float) -> np.ndarray:
+def _in_common(payloads: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """How many shingles each pair of sets shares, and the sets' sizes."""
     sets = [np.frombuffer(p, "<u4") for p in payloads]
     sizes = np.array([len(s) for s in sets])
     rows = np.repeat(np.arange(len(sets)), sizes)
@@ -133,6 +150,16 @@ def _jaccard(payloads: list[bytes], least: float) -> np.ndarray:
         block = np.zeros((len(sets), width), np.float32)
         block[rows[low:high], columns[low:high] - start] = 1
         common += block @ block.T
+    return common, sizes
+
+
+def _likely(samples: list[bytes]) -> np.ndarray:
+    common, sizes = _in_common(samples)
+    return common >= SAMPLE_SHARED * np.minimum(sizes[:, None], sizes[None, :])
+
+
+def _jaccard(payloads: list[bytes], least: float) -> np.ndarray:
+    common, sizes = _in_common(payloads)
     return common >= least * (sizes[:, None] + sizes[None, :] - common) - 1e-6 * sizes[:, None]
 
 
@@ -154,17 +181,18 @@ def link_documents(spark: SparkSession, documents: DataFrame, similarity: float
         for text in texts:
             own = shingles(text)
             made["shingles"].append(own.astype("<u4").tobytes())
+            made["sketch"].append(sample(own).astype("<u4").tobytes())
             made["key"].append(hashlib.md5(made["shingles"][-1]).digest() if len(own) else None)
             first = [picked(own, run << 33, PICKS) + run for run in range(runs)] if len(own) else []
             made["picks"].append(np.concatenate(first).astype("<i8").tobytes() if first else b"")
         return made
 
-    columns = dict.fromkeys(("key", "shingles", "picks"), "binary")
+    columns = dict.fromkeys(("key", "shingles", "sketch", "picks"), "binary")
     rows = stored(spark, map_texts(documents.select("doc_id", "text", (F.col(row) if row else F.monotonically_increasing_id()).alias("row")),
                                    compute, columns, keep=("doc_id", "row")), "shingles")
     classes = rows.where(F.col("key").isNotNull()).groupBy("key").agg(
         F.min("row").alias("item"), F.count(F.lit(1)).alias("weight"))
-    firsts = stored(spark, rows.select("row", "picks").join(
+    firsts = stored(spark, rows.select("row", "picks", "sketch").join(
         classes.select(F.col("item").alias("row"), "item", "weight"), "row"), "shingle-classes")
 
     # Each picked hash as the hexadecimal text of its eight bytes.
@@ -182,11 +210,12 @@ def link_documents(spark: SparkSession, documents: DataFrame, similarity: float
         final = small if final is None else final.unionByName(small)
         # Equal buckets of different runs are split apart from each other, as each is a new chance.
         split = join_small(paths, large, "path", "left_semi").groupBy("item").agg(F.collect_list("path").alias("paths"))
-        paths = split.join(rows.select(F.col("row").alias("item"), "shingles"), "item") \
+        paths = split.join(firsts.select("item", "sketch"), "item") \
             .mapInArrow(_split, "item long, path long")
     else:
         paths = stored(spark, paths, "paths")
-    members = stored(spark, merge_equal_buckets(paths if final is None else final.unionByName(paths)), "buckets")
+    members = merge_equal_buckets(paths if final is None else final.unionByName(paths))
+    members = keep_likely(spark, firsts, members, _likely)
     compared = rows.select(F.col("row").alias("item"), F.col("shingles").alias("payload")).join(
         firsts.select("item", "weight"), "item")
     linked = link_items(spark, compared, members, lambda payloads: _jaccard(payloads, similarity))

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from ratewatch.llm import buckets, chosen_path
+from ratewatch.llm import buckets, cap_filters, chosen_path
 from ratewatch.llm.cap_filters import link_vectors
 from ratewatch.llm.chosen_path import keep_one_of_each, link_documents, shingles
 from ratewatch.llm.components import connected_components
@@ -70,6 +70,27 @@ def test_large_groups_of_near_copies_keep_their_links(spark, monkeypatch):
     assert sum(r.kept for r in found) <= groups + 1
 
 
+def test_samples_keep_similar_sets():
+    rng = np.random.default_rng(4)
+    for size in (40, 70, 300, 5000):
+        for _ in range(300):
+            whole = np.unique(rng.integers(0, 2**32, size, np.uint32))
+            part = whole[rng.random(len(whole)) < 0.82]
+            other = np.unique(rng.integers(0, 2**32, size, np.uint32))
+            near = chosen_path._likely([chosen_path.sample(s).tobytes() for s in (whole, part, other)])
+            assert near[0, 1] and not near[0, 2] and not near[1, 2]
+
+
+def test_rounded_vectors_keep_near_ones():
+    rng = np.random.default_rng(4)
+    for dimension in (1, 2, 8, 64, 700):
+        units = rng.standard_normal((400, dimension)) ** 3
+        units[200:] = units[:200] + rng.uniform(0, 0.6, (200, 1)) * np.abs(units[:200]).max(axis=1, keepdims=True) * rng.standard_normal((200, dimension))
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        near = cap_filters._likely([row.tobytes() for row in cap_filters.sketch(units)], 0.9)
+        assert near[units @ units.T >= 0.9].all()
+
+
 def test_sets_without_a_pick_go_on_together():
     sets = [np.arange(1, 101 + extra, dtype=np.uint32) for extra in range(3)]
     further = [[chosen_path.split_path(own, path).tolist() for own in sets] for path in range(500)]

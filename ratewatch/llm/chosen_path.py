@@ -6,7 +6,8 @@ some in common, and documents that picked the same shingle meet in a bucket.
 Small buckets are compared pair by pair. A large one, such as that of a widely
 quoted line, is split again by a second picked shingle and then a third, which
 parts documents with nothing else in common. Each bucket picks anew, so what one
-run misses another finds, and documents that pick nothing stay together. Runs
+run misses another finds, and documents that pick nothing stay together. A bucket
+that is mostly one group of near copies isn't split, as no split would part them. Runs
 repeat until the chance of missing a pair is below a target.
 
 Splits and a first comparison take a sample of each set, chosen by a shared hash
@@ -107,6 +108,11 @@ def sample(values: np.ndarray) -> np.ndarray:
     return values[_mix(values.astype(np.uint64) + np.uint64(1 << 63)) < np.uint64(int(SAMPLE / len(values) * 2**64))]
 
 
+def lowest(values: np.ndarray) -> int:
+    """The shingle with the lowest hash; most near copies have the same one."""
+    return int(values[_mix(values.astype(np.uint64) + np.uint64(1 << 63)).argmin()])
+
+
 def split_path(values: np.ndarray, path: int) -> np.ndarray:
     """The paths by which a set goes on from a large bucket.
 
@@ -121,15 +127,24 @@ def split_path(values: np.ndarray, path: int) -> np.ndarray:
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        items, paths = [], []
+        items, lows, paths = [], [], []
         for row in batch.to_pylist():
             own = np.frombuffer(row["sketch"], "<u4")
             for path in row["paths"]:
                 paths.append(split_path(own, path))
                 items.append(np.full(len(paths[-1]), row["item"], np.int64))
+                lows.append(np.full(len(paths[-1]), row["low"], np.int64))
         if items:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(items)), pa.array(np.concatenate(paths))],
-                                             names=["item", "path"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (items, lows, paths)],
+                                             names=["item", "low", "path"])
+
+
+def _to_split(spark: SparkSession, paths: DataFrame) -> DataFrame:
+    """The paths of large buckets of which no more than half have the same lowest shingle."""
+    large = stored(spark, paths.groupBy("path").count().where(F.col("count") > LARGE).select("path"), "large-paths")
+    alike = join_small(paths, large, "path", "left_semi").groupBy("path", "low").count()
+    return stored(spark, alike.groupBy("path").agg(F.max("count").alias("most"), F.sum("count").alias("size"))
+                  .where("2 * most <= size").select("path"), "split-paths")
 
 
 def _in_common(payloads: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -182,36 +197,37 @@ def link_documents(spark: SparkSession, documents: DataFrame, similarity: float
             own = shingles(text)
             made["shingles"].append(own.astype("<u4").tobytes())
             made["sketch"].append(sample(own).astype("<u4").tobytes())
+            made["low"].append(lowest(own) if len(own) else None)
             made["key"].append(hashlib.md5(made["shingles"][-1]).digest() if len(own) else None)
             first = [picked(own, run << 33, PICKS) + run for run in range(runs)] if len(own) else []
             made["picks"].append(np.concatenate(first).astype("<i8").tobytes() if first else b"")
         return made
 
-    columns = dict.fromkeys(("key", "shingles", "sketch", "picks"), "binary")
+    columns = dict.fromkeys(("key", "shingles", "sketch", "picks"), "binary") | {"low": "long"}
     rows = stored(spark, map_texts(documents.select("doc_id", "text", (F.col(row) if row else F.monotonically_increasing_id()).alias("row")),
                                    compute, columns, keep=("doc_id", "row")), "shingles")
     classes = rows.where(F.col("key").isNotNull()).groupBy("key").agg(
         F.min("row").alias("item"), F.count(F.lit(1)).alias("weight"))
-    firsts = stored(spark, rows.select("row", "picks", "sketch").join(
+    firsts = stored(spark, rows.select("row", "picks", "sketch", "low").join(
         classes.select(F.col("item").alias("row"), "item", "weight"), "row"), "shingle-classes")
 
     # Each picked hash as the hexadecimal text of its eight bytes.
     text = F.hex("picks")
     picks = F.transform(F.sequence(F.lit(0), (F.length(text) / 16).cast("int") - 1), lambda i: text.substr(i * 16 + 1, F.lit(16)))
-    paths = firsts.where(F.length("picks") > 0).select("item", F.explode(picks).alias("pick")) \
-        .select("item", F.xxhash64("pick").alias("path"))
+    paths = firsts.where(F.length("picks") > 0).select("item", "low", F.explode(picks).alias("pick")) \
+        .select("item", "low", F.xxhash64("pick").alias("path"))
     final = None
     for _ in range(SPLITS):
         paths = stored(spark, paths, "paths")
-        large = stored(spark, paths.groupBy("path").count().where(F.col("count") > LARGE).select("path"), "large-paths")
+        large = _to_split(spark, paths)
         if large.isEmpty():
             break
-        small = join_small(paths, large, "path", "left_anti").select("item", "path")
+        small = join_small(paths, large, "path", "left_anti").select("item", "low", "path")
         final = small if final is None else final.unionByName(small)
         # Equal buckets of different runs are split apart from each other, as each is a new chance.
         split = join_small(paths, large, "path", "left_semi").groupBy("item").agg(F.collect_list("path").alias("paths"))
-        paths = split.join(firsts.select("item", "sketch"), "item") \
-            .mapInArrow(_split, "item long, path long")
+        paths = split.join(firsts.select("item", "low", "sketch"), "item") \
+            .mapInArrow(_split, "item long, low long, path long")
     else:
         paths = stored(spark, paths, "paths")
     members = merge_equal_buckets(paths if final is None else final.unionByName(paths))

@@ -70,6 +70,13 @@ def test_large_groups_of_near_copies_keep_their_links(spark, monkeypatch):
     assert sum(r.kept for r in found) <= groups + 1
 
 
+def test_only_buckets_of_different_texts_are_split(spark, monkeypatch):
+    monkeypatch.setattr(chosen_path, "LARGE", 20)
+    rows = [(i, 5 if i < 25 else i, 1) for i in range(30)] + [(i, i, 2) for i in range(30)] + [(i, i, 3) for i in range(9)]
+    found = chosen_path._to_split(spark, spark.createDataFrame(rows, "item long, low long, path long")).collect()
+    assert [r.path for r in found] == [2]
+
+
 def test_samples_keep_similar_sets():
     rng = np.random.default_rng(4)
     for size in (40, 70, 300, 5000):

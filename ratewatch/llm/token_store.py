@@ -107,8 +107,10 @@ def write_token_store(documents: DataFrame, tokenizer: str, end_id: int, path: s
         if doc_ids:
             yield close()
 
-    ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id", "text") \
-        .sortWithinPartitions("doc_id", "text")
+    # Spark samples the range keys on the driver, so a text's hash stands for it there.
+    key = F.xxhash64("text")
+    ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id", key) \
+        .sortWithinPartitions("doc_id", key, "text")
     ordered.mapInArrow(encode, "segment long, doc_ids array<long>, lengths array<long>, tokens long, "
                                "chunks array<binary>, bitmaps array<binary>, ranks array<binary>") \
         .withColumn("part", F.spark_partition_id()).write.parquet(path)

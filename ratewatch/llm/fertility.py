@@ -50,7 +50,8 @@ def _encoder(path: str) -> tuple[PieceEncoder, np.ndarray]:
             for ids in model.encode(part, num_threads=1):
                 yield np.array(ids, "<i4").tobytes()
 
-    return PieceEncoder(encode, b"".join), np.array([model.is_byte(i) for i in range(model.get_piece_size())])
+    # Workers keep their pieces while later steps run in the same executor, so these are bounded lower.
+    return PieceEncoder(encode, b"".join, most_bytes=60 << 20), np.array([model.is_byte(i) for i in range(model.get_piece_size())])
 
 
 @lru_cache(maxsize=100_000)

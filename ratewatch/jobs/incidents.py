@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,14 +50,16 @@ def settings_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "breaker_settings").where(invalid_reason("value").isNull()).select(
         "setting_id", *(numbers.getField(name).cast("long").alias(name) for name in whole))
     same = stored.groupBy(*whole).agg(F.collect_list("setting_id").alias("ids")).collect()
-    once = timed_tokens(_records(spark, data_dir), keep=["shard_id", "seq_no"]).withColumnRenamed("time", "arrival_ts")
-    once = write_and_read(once.dropDuplicates(["shard_id", "seq_no"]), new_run_dir(spark, "backtest"))
-    totals = [gate.gate_totals(once, BreakerConfig(
-        window_minutes=row["window_size_minute"], db_threshold=row["db_threshold"], device_threshold=row["device_threshold"]))
-        .select(F.explode(F.array(*(F.lit(i).cast("long") for i in row["ids"]))).alias("setting_id"), "*") for row in same]
     empty = spark.createDataFrame([], "setting_id long, records long, db_blocked long, device_blocked long, "
                                       "held_back long, devices_blocked long")
-    return reduce(DataFrame.unionByName, totals, empty)
+    if not same:
+        return empty
+    records = timed_tokens(_records(spark, data_dir), keep=["shard_id", "seq_no"]).withColumnRenamed("time", "arrival_ts")
+    totals = gate.gate_totals(records, [BreakerConfig(
+        window_minutes=row["window_size_minute"], db_threshold=row["db_threshold"], device_threshold=row["device_threshold"])
+        for row in same])
+    ids = F.array(*(F.array(*(F.lit(i).cast("long") for i in row["ids"])) for row in same))
+    return totals.select(F.explode(ids[F.col("config")]).alias("setting_id"), *empty.columns[1:])
 
 
 def global_trip_causes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from ratewatch.jobs import incidents, settings
+from ratewatch.operators import gate
 from ratewatch.operators.causes import global_trip_causes
-from ratewatch.operators.gate import gate_records
+from ratewatch.operators.gate import gate_records, gate_totals
 from ratewatch.operators.offsets import batch_freshness
 from ratewatch.operators.readings import hourly_readings
 from ratewatch.operators.spikes import rate_spikes
@@ -53,6 +54,31 @@ def test_gate_matches_a_walk_through_all_records(spark):
         assert 0 < sum(map(any, want.values())) < len(want)
 
 
+def test_gate_counts_copies_once_and_joins_short_stretches(spark, monkeypatch):
+    monkeypatch.setattr(gate, "STRETCH", 2)
+    rng = random.Random(9)
+    records, us = [], T0
+    for seq in range(2000):
+        us += rng.choice([0, 900_000, 5_000_000, 40_000_000])
+        records.append((us, rng.choice("ab"), seq, rng.choice([None, "x", "x", "y"])))
+    df = spark.createDataFrame(records + records[::3], "us long, shard_id string, seq_no long, device_token string") \
+        .withColumn("arrival_ts", F.timestamp_micros("us"))
+    config = BreakerConfig(window_minutes=2, db_threshold=8, device_threshold=3)
+    rows = gate_records(df, config).collect()
+    assert len(rows) == len(records)
+    assert {(r.shard_id, r.seq_no): (r.db_blocked, r.device_blocked) for r in rows} == _scan(records, config)
+
+
+def test_replaying_more_configurations_deals_records_out_no_more_often(spark):
+    records = spark.range(500).select(
+        F.timestamp_seconds(F.lit(T0 // 1_000_000) + F.col("id")).alias("arrival_ts"), F.lit("a").alias("shard_id"),
+        F.col("id").alias("seq_no"), F.concat(F.lit("d"), F.col("id") % 3).alias("device_token"))
+    configs = [BreakerConfig(window_minutes=m, db_threshold=9 * m, device_threshold=2 * m) for m in (1, 2, 5, 5)]
+    shuffles = [gate_totals(records, configs[:n])._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+                for n in (1, 4)]
+    assert shuffles[0] == shuffles[1] > 0
+
+
 def test_backtest_matches_a_replay_of_each_configuration(spark, small_dir):
     found = {r.setting_id: r for r in incidents.settings_backtest(spark, small_dir).collect()}
     usable = {r.setting_id for r in settings.settings_validation(spark, small_dir).where("valid").collect()}

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ratewatch.llm.buckets import keep_likely, link_items, merge_equal_buckets
 from ratewatch.llm.cap_filters import grouped_rows
+from ratewatch.llm.pieces import PieceEncoder
 from ratewatch.llm.texts import map_texts, stored
 from ratewatch.operators.joins import join_small
 
@@ -192,6 +193,7 @@ def link_documents(spark: SparkSession, documents: DataFrame, similarity: float
     runs = runs_for(recall, similarity)
 
     def compute(texts: list[str]) -> dict:
+        PieceEncoder.forget_last()
         made: dict[str, list] = {name: [] for name in columns}
         for text in texts:
             own = shingles(text)

@@ -72,6 +72,13 @@ class PieceEncoder:
         """Memory that the pieces kept take."""
         return sum(map(_size, [*self._known.items(), *self._older.items()]))
 
+    @classmethod
+    def forget_last(cls) -> None:
+        """Free the pieces that an earlier step left in this process, for steps that need the memory themselves."""
+        if cls._last is not None:
+            cls._last._forget()
+            cls._last = None
+
     def _learn(self, split: list[list[str]]) -> None:
         """Make sure that the values of all these pieces are known.
 
@@ -106,8 +113,7 @@ class PieceEncoder:
     def __call__(self, texts: Iterable[str | None]) -> list[Any]:
         """One value per text, in order; null counts as empty."""
         if PieceEncoder._last is not self:
-            if PieceEncoder._last is not None:
-                PieceEncoder._last._forget()
+            self.forget_last()
             PieceEncoder._last = self
         parts: list[list[Any]] = []
         waiting: list[tuple[int, str]] = []

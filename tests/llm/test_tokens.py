@@ -123,3 +123,23 @@ def test_pieces_kept_stay_within_their_bytes():
         assert made[0].kept_bytes() < 5 << 20
     assert made[0].kept_bytes() > 0
     assert made[1](["one more"]) == [b"one more"] and made[0].kept_bytes() == 0
+
+
+def test_comparing_documents_frees_the_pieces_of_earlier_steps(spark, monkeypatch):
+    from ratewatch.llm import chosen_path
+    from ratewatch.llm.pieces import PieceEncoder
+    encoder = PieceEncoder(lambda texts: [t.encode() for t in texts], b"".join)
+    encoder(["three short words"])
+    assert encoder.kept_bytes() > 0
+
+    class Seen(Exception):
+        pass
+
+    def once(documents, compute, *_, **__):
+        compute(["other words"])
+        raise Seen
+
+    monkeypatch.setattr(chosen_path, "map_texts", once)
+    with pytest.raises(Seen):
+        chosen_path.link_documents(spark, spark.createDataFrame([(1, "a")], "doc_id long, text string"))
+    assert encoder.kept_bytes() == 0

@@ -19,7 +19,6 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,18 +67,14 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _word_hashes() -> dict[str, int]:
-    return {}
-
-
-def shingles(text: str, words: int = WORDS) -> np.ndarray:
+def shingles(text: str, words: int = WORDS, known: dict[str, int] | None = None) -> np.ndarray:
     """Sorted distinct hashes of a text's word runs, ignoring case; a shorter text is one run.
 
     The hashes have 32 bits: two sets seem to share too much by one part in
-    four billion for each shingle of the other, whatever their size.
+    four billion for each shingle of the other, whatever their size. ``known``
+    keeps the hashes of words from one call to the next.
     """
-    known = _word_hashes()
+    known = {} if known is None else known
     if len(known) > MOST_WORDS:
         known.clear()
     own = text.lower().split()
@@ -191,12 +186,14 @@ def link_documents(spark: SparkSession, documents: DataFrame, similarity: float
     of distinct longs that tells rows apart; without one they are numbered.
     """
     runs = runs_for(recall, similarity)
+    # Every task fills its own copy, so none is left for the steps that follow in the same Python workers.
+    known: dict[str, int] = {}
 
     def compute(texts: list[str]) -> dict:
         PieceEncoder.forget_last()
         made: dict[str, list] = {name: [] for name in columns}
         for text in texts:
-            own = shingles(text)
+            own = shingles(text, known=known)
             made["shingles"].append(own.astype("<u4").tobytes())
             made["sketch"].append(sample(own).astype("<u4").tobytes())
             made["low"].append(lowest(own) if len(own) else None)

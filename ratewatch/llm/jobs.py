@@ -9,6 +9,7 @@ from ratewatch.llm.bpe import encode_texts
 from ratewatch.llm.cap_filters import link_vectors
 from ratewatch.llm.chosen_path import link_documents
 from ratewatch.llm.fertility import assess_quality
+from ratewatch.llm.library import PIECE_BYTES
 from ratewatch.llm.licenses import scan_licenses
 from ratewatch.llm.line_spread import remove_boilerplate
 from ratewatch.llm.neighbours import nearest_vectors
@@ -45,9 +46,9 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(spark, documents(spark, data_dir))
 
 
-def pack_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def pack_documents(spark: SparkSession, docs: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Tokenise documents, keep a checksum of each piece's ids and pack the pieces."""
-    pieces = token_pieces(docs, vocabulary("word_bpe_49k.json"), WORD_END_ID)
+    pieces = token_pieces(docs, vocabulary("word_bpe_49k.json"), WORD_END_ID, piece_bytes=piece_bytes)
     narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack_best_fit(stored(spark, narrow, "token-pieces"))
 

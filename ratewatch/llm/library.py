@@ -9,9 +9,12 @@ from functools import lru_cache
 
 from ratewatch.llm.pieces import PieceEncoder
 
+# Memory for each of the two tables of pieces that a worker keeps.
+PIECE_BYTES = 200 << 20
+
 
 @lru_cache(maxsize=2)
-def library_encoder(path: str) -> PieceEncoder:
+def library_encoder(path: str, piece_bytes: int = PIECE_BYTES) -> PieceEncoder:
     """Ids of texts as unsigned 32-bit integers (little-endian, as Spark's machines are), without added tokens."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     from tokenizers import Tokenizer
@@ -25,4 +28,4 @@ def library_encoder(path: str) -> PieceEncoder:
                 yield array("I", e.ids).tobytes()
 
     specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    return PieceEncoder(encode, b"".join, specials, most_bytes=200 << 20)
+    return PieceEncoder(encode, b"".join, specials, most_bytes=piece_bytes)

@@ -11,25 +11,27 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewatch.llm.library import library_encoder
+from ratewatch.llm.library import PIECE_BYTES, library_encoder
 from ratewatch.llm.texts import map_texts
 
 # Pieces packed together in one task; each such group leaves one or two sequences part empty.
 GROUP_PIECES = 200_000
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096,
+                 piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Every document's ids and an end id, cut into pieces of at most ``capacity`` tokens.
 
     Columns ``doc_id, piece, start, length, ids``; ``ids`` holds little-endian
     unsigned 32-bit integers. Only documents over the capacity are cut. A null
-    or empty text is one piece with the end id alone.
+    or empty text is one piece with the end id alone. ``piece_bytes`` bounds
+    the memory for known words in each worker; less of it takes more time.
     """
     end = end_id.to_bytes(4, "little")
 
     def compute(texts: list[str]) -> dict:
         made: dict[str, list] = {name: [] for name in ("row", "piece", "start", "length", "ids")}
-        for row, ids in enumerate(library_encoder(tokenizer)(texts)):
+        for row, ids in enumerate(library_encoder(tokenizer, piece_bytes)(texts)):
             ids += end
             for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[at:at + 4 * capacity]

@@ -163,3 +163,28 @@ def test_line_ends_and_tabs_do_not_tell_lines_apart(spark):
     found = {r.doc_id: r.text for r in remove_boilerplate(
         spark.createDataFrame(rows, "doc_id long, text string, source string"), sites=12).collect()}
     assert found[0] == "own 0\n\nlast 0" and found[1] == "own 1\r\n\r\nlast 1"
+
+
+def test_comparing_documents_leaves_no_words_in_memory(spark, monkeypatch):
+    """A task's function is run as a worker does, from its pickled form, on 50,000 invented words."""
+    import gc
+    import tracemalloc
+
+    from pyspark import cloudpickle
+
+    class Seen(Exception):
+        pass
+
+    def once(documents, compute, *_, **__):
+        raise Seen(cloudpickle.dumps(compute))
+
+    monkeypatch.setattr(chosen_path, "map_texts", once)
+    with pytest.raises(Seen) as seen:
+        chosen_path.link_documents(spark, spark.createDataFrame([(1, "a")], "doc_id long, text string"))
+    tracemalloc.start()
+    try:
+        cloudpickle.loads(seen.value.args[0])([" ".join(f"word{i}" for i in range(50_000))])
+        gc.collect()
+        assert tracemalloc.get_traced_memory()[0] < 1 << 20
+    finally:
+        tracemalloc.stop()

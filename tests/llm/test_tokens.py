@@ -143,3 +143,20 @@ def test_comparing_documents_frees_the_pieces_of_earlier_steps(spark, monkeypatc
     with pytest.raises(Seen):
         chosen_path.link_documents(spark, spark.createDataFrame([(1, "a")], "doc_id long, text string"))
     assert encoder.kept_bytes() == 0
+
+
+def test_packing_keeps_known_words_within_the_bytes_given(spark, monkeypatch):
+    """30,000 invented words, which take several times the bound."""
+    from ratewatch.llm import packing
+    from ratewatch.llm.pieces import PieceEncoder
+    tasks = []
+    monkeypatch.setattr(packing, "map_texts", lambda documents, compute, *_: tasks.append(compute))
+    for most in ({"piece_bytes": 1 << 20}, {}):
+        packing.token_pieces(None, vocabulary("word_bpe_49k.json"), 1, **most)
+    texts = [" ".join(f"w{i}x{j}" for j in range(100)) for i in range(300)]
+    made, kept = [], []
+    for compute in tasks:
+        made.append([compute(texts[i:i + 20]) for i in range(0, len(texts), 20)])
+        kept.append(PieceEncoder._last.kept_bytes())
+    assert made[0] == made[1]
+    assert kept[0] < 3 << 20 < kept[1]
